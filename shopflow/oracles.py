@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Tables are views under their own names. Tests compare the Spark jobs with
+these statements row for row.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

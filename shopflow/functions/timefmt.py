@@ -38,3 +38,21 @@ def epoch_seconds(ts: Column) -> Column:
 
 def local_day(ts: Column) -> Column:
     return F.to_date(ts)
+
+
+def as_utc_instant(ts: Column) -> Column:
+    """The wall time read as UTC, as a ``TIMESTAMP`` (needed for watermarks)."""
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def from_utc_instant(instant: Column) -> Column:
+    """Inverse of ``as_utc_instant``: back to a zone-less wall time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+
+
+def truncate(ts: Column, seconds: int) -> Column:
+    """Wall time truncated to a multiple of ``seconds`` (60: minute, 3600: hour),
+    computed on the zone-less value, so no session time zone is involved."""
+    step = seconds * 1_000_000
+    us = epoch_micros(ts)
+    return F.timestamp_add("MICROSECOND", us - F.pmod(us, F.lit(step)), F.expr(_EPOCH))

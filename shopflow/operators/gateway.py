@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import urls
-from shopflow.functions.timefmt import epoch_micros, local_day, python_text
+from shopflow.functions.timefmt import epoch_micros, local_day, python_text, truncate
 from shopflow.operators.auth import with_token_checks
 from shopflow.operators.common import once_per_request, top_n
 
@@ -140,7 +140,7 @@ def request_log_ingest(requests: DataFrame) -> DataFrame:
 
 def traffic_by_path_hourly(requests: DataFrame, key: str) -> DataFrame:
     v = verdicts_once(requests, key, ["request_id", "ts", "path", "verdict"])
-    return v.groupBy(F.date_trunc("hour", F.col("ts")).alias("hour"), "path").agg(
+    return v.groupBy(truncate(F.col("ts"), 3600).alias("hour"), "path").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count(F.when(F.col("verdict") == "public", 1)).alias("n_public"),
         F.count(F.when(F.col("verdict") == "missing", 1)).alias("n_missing"),
@@ -158,7 +158,7 @@ def auth_failure_counts(verdicts: DataFrame, bucket: F.Column, name: str) -> Dat
 
 def auth_failures_per_minute(requests: DataFrame, key: str) -> DataFrame:
     v = verdicts_once(requests, key, ["request_id", "ts", "verdict"])
-    return auth_failure_counts(v, F.date_trunc("minute", F.col("ts")), "minute")
+    return auth_failure_counts(v, truncate(F.col("ts"), 60), "minute")
 
 
 def client_status_by_route_daily(audit: DataFrame) -> DataFrame:

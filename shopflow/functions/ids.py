@@ -13,5 +13,5 @@ def parse_product_id(raw: Column) -> Column:
     optional sign and ASCII digits that fit a BIGINT ('0007' is 7, '+5' is 5).
     Fractions, exponents, hex, other digits and overflow give null.
     """
-    trimmed = F.regexp_replace(raw, r"^ +| +$", "")
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
+    trimmed = F.regexp_replace(raw, r"^ +| +\z", "")
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("bigint"))

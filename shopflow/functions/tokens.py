@@ -19,7 +19,7 @@ from shopflow.functions import jsonvalue as J
 from shopflow.functions.timefmt import epoch_seconds
 
 HEADER_JSON = '{"alg":"HS256","typ":"JWT"}'
-_SEGMENT = r"^[A-Za-z0-9_-]*$"
+_SEGMENT = r"^[A-Za-z0-9_-]*\z"
 _BLOCK = 64
 
 

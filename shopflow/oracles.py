@@ -1,7 +1,148 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
 Tables are views under their own names. Tests compare the Spark jobs with
-these statements row for row.
+these statements as multisets of rows. Queries whose rules need HS256 or
+strict JSON parsing have no statement here; their tests use an independent
+Python implementation instead.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from shopflow.operators.catalog import CATEGORIES
+
+_KNOWN = ", ".join(f"'{c}'" for c in CATEGORIES)
+
+# A raw id is valid when, after trimming ASCII spaces, it is an optional sign
+# and ASCII digits that fit a BIGINT.
+_PARSED_ID = """
+  CASE WHEN regexp_matches(regexp_replace(raw_id, '^ +| +$', '', 'g'), '^[+-]?[0-9]+$')
+       THEN TRY_CAST(regexp_replace(raw_id, '^ +| +$', '', 'g') AS BIGINT) END
+"""
+
+CATALOG_BROWSE_ALL_SQL = "SELECT * FROM products"
+
+CATALOG_TOTAL_PRICE_SQL = "SELECT CAST(COALESCE(SUM(price), 0) AS BIGINT) AS total_price FROM products"
+
+CATALOG_COUNT_SQL = "SELECT COUNT(*) AS total_products FROM products"
+
+CATALOG_CATEGORY_STATS_SQL = """
+SELECT category, COUNT(*) AS n_products, COUNT(price) AS n_priced,
+       CAST(COALESCE(SUM(price), 0) AS BIGINT) AS sum_price, MIN(price) AS min_price, MAX(price) AS max_price,
+       CAST(COALESCE(SUM(stock), 0) AS BIGINT) AS total_stock, AVG(rating) AS avg_rating
+FROM products GROUP BY category
+"""
+
+CATALOG_BRAND_CATEGORY_COUNTS_SQL = """
+SELECT brand, category, false AS brand_is_total, false AS category_is_total, COUNT(*) AS n_products
+FROM products GROUP BY brand, category
+UNION ALL SELECT brand, NULL, false, true, COUNT(*) FROM products GROUP BY brand
+UNION ALL SELECT NULL, category, true, false, COUNT(*) FROM products GROUP BY category
+UNION ALL SELECT NULL, NULL, true, true, COUNT(*) FROM products
+"""
+
+CATALOG_QUALITY_REPORT_SQL = f"""
+SELECT COUNT(*) AS n_products,
+       COUNT(*) FILTER (WHERE price IS NULL) AS null_price,
+       COUNT(*) FILTER (WHERE price = 0) AS zero_price,
+       COUNT(*) FILTER (WHERE category IS NULL) AS null_category,
+       COUNT(*) FILTER (WHERE category IS NOT NULL AND category NOT IN ({_KNOWN})) AS off_category,
+       COUNT(*) FILTER (WHERE brand IS NULL) AS null_brand,
+       COUNT(*) FILTER (WHERE stock IS NULL) AS null_stock,
+       COUNT(*) FILTER (WHERE rating IS NULL) AS null_rating,
+       COUNT(*) FILTER (WHERE description IS NULL) AS null_description,
+       COUNT(*) FILTER (WHERE length(name) > 200) AS long_name
+FROM products
+"""
+
+CATALOG_IMPORT_PARTS_SQL = """
+SELECT CAST(p_partkey AS BIGINT) AS id, p_name AS name,
+       CAST(round(p_retailprice * 100) AS BIGINT) AS price, p_type AS category, p_brand AS brand,
+       CAST(p_size AS BIGINT) AS stock, (30 + (p_partkey * 13) % 20) / 10.0 AS rating,
+       CASE WHEN p_type IS NOT NULL
+            THEN 'Sample ' || lower(p_type) || ' product number ' || CAST(p_partkey AS VARCHAR) || '.' END
+         AS description
+FROM part
+"""
+
+PRODUCT_LOOKUP_BATCH_SQL = f"""
+WITH l AS (SELECT request_id, raw_id, {_PARSED_ID} AS product_id FROM lookups)
+SELECT l.request_id, l.raw_id, l.product_id,
+       CASE WHEN l.product_id IS NULL THEN 'invalid_id' WHEN p.id IS NOT NULL THEN 'found' ELSE 'not_found' END
+         AS outcome,
+       p.name, p.price
+FROM l LEFT JOIN products p ON p.id = l.product_id
+"""
+
+LOOKUP_OUTCOMES_DAILY_SQL = f"""
+WITH l AS (SELECT CAST(ts AS DATE) AS day, {_PARSED_ID} AS product_id FROM lookups)
+SELECT day, CASE WHEN l.product_id IS NULL THEN 'invalid_id' WHEN p.id IS NOT NULL THEN 'found'
+                 ELSE 'not_found' END AS outcome, COUNT(*) AS n_requests
+FROM l LEFT JOIN products p ON p.id = l.product_id GROUP BY 1, 2
+"""
+
+MOST_LOOKED_UP_PRODUCTS_SQL = f"""
+WITH l AS (SELECT {_PARSED_ID} AS product_id FROM lookups),
+c AS (SELECT p.id AS product_id, p.name, COUNT(*) AS n_lookups
+      FROM l JOIN products p ON p.id = l.product_id GROUP BY p.id, p.name)
+SELECT CAST(row_number() OVER (ORDER BY n_lookups DESC, product_id) AS INTEGER) AS rank, product_id, name, n_lookups
+FROM c ORDER BY n_lookups DESC, product_id LIMIT 10
+"""
+
+TOP_RATED_PRODUCTS_PER_CATEGORY_SQL = """
+SELECT category, CAST(rank AS INTEGER) AS rank, id, name, rating FROM (
+  SELECT category, id, name, rating,
+         row_number() OVER (PARTITION BY category ORDER BY rating DESC, id) AS rank
+  FROM products WHERE rating IS NOT NULL AND category IS NOT NULL) WHERE rank <= 10
+"""
+
+UPSTREAM_OUTCOME_SQL = """
+SELECT request_id, path, CAST(CASE
+  WHEN path = '/api/orders' THEN CASE
+    WHEN error_kind = 'connect' THEN 503
+    WHEN error_kind IS NOT NULL THEN 500
+    WHEN upstream_status >= 400 THEN upstream_status
+    WHEN body_is_json THEN 200 ELSE 500 END
+  ELSE CASE WHEN error_kind IS NULL AND body_is_json THEN 200 ELSE 500 END END AS INTEGER) AS client_status
+FROM calls
+"""
+
+UPSTREAM_ERROR_BREAKDOWN_SQL = """
+WITH c AS (SELECT DISTINCT ON (request_id) * FROM calls)
+SELECT CAST(ts AS DATE) AS day, path, COUNT(*) AS n_calls,
+       COUNT(*) FILTER (WHERE error_kind = 'connect') AS n_connect,
+       COUNT(*) FILTER (WHERE error_kind = 'timeout') AS n_timeout,
+       COUNT(*) FILTER (WHERE upstream_status >= 400) AS n_error_status,
+       COUNT(*) FILTER (WHERE body_is_json = false) AS n_not_json,
+       AVG(elapsed_ms) AS avg_ms
+FROM c GROUP BY 1, 2
+"""
+
+ACCESS_LOG_FORMAT_SQL = """
+SELECT request_id,
+       '[' || CASE WHEN microsecond(ts) % 1000000 = 0 THEN strftime(ts, '%Y-%m-%d %H:%M:%S')
+                   ELSE strftime(ts, '%Y-%m-%d %H:%M:%S.%f') END || '] ' || method || ' ' || url AS line
+FROM requests
+"""
+
+BEARER_EXTRACT_SQL = """
+SELECT request_id, CASE WHEN "authorization" IS NULL OR "authorization" = '' THEN NULL
+                        WHEN starts_with("authorization", 'Bearer ') THEN substr("authorization", 8)
+                        ELSE "authorization" END AS token
+FROM requests
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "catalog_browse": CATALOG_BROWSE_ALL_SQL,
+    "catalog_total_price": CATALOG_TOTAL_PRICE_SQL,
+    "catalog_count": CATALOG_COUNT_SQL,
+    "catalog_category_stats": CATALOG_CATEGORY_STATS_SQL,
+    "catalog_brand_category_counts": CATALOG_BRAND_CATEGORY_COUNTS_SQL,
+    "catalog_quality_report": CATALOG_QUALITY_REPORT_SQL,
+    "catalog_import_parts": CATALOG_IMPORT_PARTS_SQL,
+    "product_lookup_batch": PRODUCT_LOOKUP_BATCH_SQL,
+    "lookup_outcomes_daily": LOOKUP_OUTCOMES_DAILY_SQL,
+    "most_looked_up_products": MOST_LOOKED_UP_PRODUCTS_SQL,
+    "top_rated_products_per_category": TOP_RATED_PRODUCTS_PER_CATEGORY_SQL,
+    "upstream_outcome": UPSTREAM_OUTCOME_SQL,
+    "upstream_error_breakdown": UPSTREAM_ERROR_BREAKDOWN_SQL,
+    "access_log_format": ACCESS_LOG_FORMAT_SQL,
+    "bearer_extract": BEARER_EXTRACT_SQL,
+}

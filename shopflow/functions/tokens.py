@@ -31,6 +31,13 @@ def _pads(key: str) -> tuple[bytes, bytes]:
     return bytes(b ^ 0x36 for b in raw), bytes(b ^ 0x5C for b in raw)
 
 
+def b64url_encode_literal(text: str) -> str:
+    return base64.urlsafe_b64encode(text.encode("utf-8")).rstrip(b"=").decode("ascii")
+
+
+STANDARD_HEADER_SEGMENT = b64url_encode_literal(HEADER_JSON)
+
+
 def hmac_sha256(key: str, message: Column) -> Column:
     """Binary HMAC-SHA256 of a binary column under ``key`` (UTF-8 bytes)."""
     ipad, opad = _pads(key)
@@ -62,10 +69,6 @@ def sign(payload_json: Column, key: str) -> Column:
     return F.concat(signing_input, F.lit("."), signature)
 
 
-def b64url_encode_literal(text: str) -> str:
-    return base64.urlsafe_b64encode(text.encode("utf-8")).rstrip(b"=").decode("ascii")
-
-
 def add_checks(df: DataFrame, token: str, ts: str, key: str, prefix: str = "tok_") -> DataFrame:
     """Add every check of HS256 verification to ``df`` as its own column.
 
@@ -93,9 +96,13 @@ def add_checks(df: DataFrame, token: str, ts: str, key: str, prefix: str = "tok_
         (F.size(parts) == 3).alias(p + "three"),
     )
     seg_h, seg_p, seg_s = F.col(p + "seg_h"), F.col(p + "seg_p"), F.col(p + "seg_s")
+    # Almost every token carries the standard header segment; only other
+    # headers are decoded and parsed.
+    standard = F.coalesce(seg_h == F.lit(STANDARD_HEADER_SEGMENT), F.lit(False))
     staged = staged.select(
         "*",
-        F.try_validate_utf8(b64url_decode(seg_h).cast("string")).alias(p + "header_text"),
+        standard.alias(p + "standard_header"),
+        F.when(~standard, F.try_validate_utf8(b64url_decode(seg_h).cast("string"))).alias(p + "header_text"),
         F.try_validate_utf8(b64url_decode(seg_p).cast("string")).alias(p + "payload_text"),
         (b64url_decode(seg_s) == hmac_sha256(key, F.encode(F.concat(seg_h, F.lit("."), seg_p), "UTF-8")))
         .alias(p + "sig_match"),
@@ -109,8 +116,10 @@ def add_checks(df: DataFrame, token: str, ts: str, key: str, prefix: str = "tok_
     staged = staged.select(
         "*",
         F.coalesce(F.col(p + "three") & seg_h.rlike(_SEGMENT) & seg_p.rlike(_SEGMENT) & seg_s.rlike(_SEGMENT)
-                   & J.is_object(header) & J.is_object(payload), F.lit(False)).alias(p + "well_formed"),
-        F.coalesce(J.as_string_only(F.col(p + "alg")) == F.lit("HS256"), F.lit(False)).alias(p + "alg_ok"),
+                   & (F.col(p + "standard_header") | J.is_object(header)) & J.is_object(payload),
+                   F.lit(False)).alias(p + "well_formed"),
+        (F.col(p + "standard_header")
+         | F.coalesce(J.as_string_only(F.col(p + "alg")) == F.lit("HS256"), F.lit(False))).alias(p + "alg_ok"),
         F.coalesce(F.col(p + "sig_match"), F.lit(False)).alias(p + "signature_ok"),
         exp_value.isNull().alias(p + "no_exp"),
         J.as_integer(exp_value).alias(p + "exp"),
@@ -128,6 +137,6 @@ def add_checks(df: DataFrame, token: str, ts: str, key: str, prefix: str = "tok_
     )
     staged = staged.withColumn(p + "reason", reason)
     staged = staged.withColumn(p + "valid", F.coalesce(F.col(p + "reason") == "valid", F.lit(False)))
-    return staged.drop(p + "seg_h", p + "seg_p", p + "seg_s", p + "three", p + "header", p + "payload",
+    return staged.drop(p + "seg_h", p + "seg_p", p + "seg_s", p + "three", p + "standard_header", p + "header", p + "payload",
                        p + "header_text", p + "payload_text", p + "alg", p + "exp_value", p + "user_value",
                        p + "sig_match", p + "no_exp")

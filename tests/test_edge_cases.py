@@ -65,6 +65,7 @@ def _requests(spark, rows):
 
 
 def test_token_expiry_boundary(spark):
+    # The key, tokens and headers are made up for this test.
     key = "fixture-key-not-for-production-0"
     token = A.token_sign(bodies(spark, ['{"username":"ann"}']), key).collect()[0].access_token
     exp = dt.datetime(2024, 1, 1, 1, 0, 7)
@@ -83,7 +84,7 @@ def test_token_expiry_boundary(spark):
 
 
 def test_routes(spark):
-    key = "k"
+    key = "k"  # made up for this test; no request here carries a token
     routes = spark.createDataFrame([("POST", "/api/auth/login", "auth", "/login"),
                                     ("GET", "/api/products", "product", "/products")],
                                    "method string, path string, service string, upstream_path string")

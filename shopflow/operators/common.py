@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 
 def once_per_request(df: DataFrame, key: str = "request_id") -> DataFrame:
-    """One row per request id. Rows sharing an id are exact copies, so any
-    survivor will do; the dedup is an aggregate with map-side combining."""
-    return df.dropDuplicates([key])
+    """One row per request id.
+
+    Rows sharing an id are exact copies, and every column here is computed
+    from the row alone, so dropping whole-row duplicates is the same as
+    keeping one row per id. The rows are hash-partitioned by the id first:
+    the whole-row de-dup is then a hash aggregate needing no other exchange
+    (a de-dup on the id alone would sort the log to pick a survivor), and a
+    later join on the id reuses the partitioning. Repeats are rare, so a
+    map-side combine would save nothing.
+    """
+    return df.repartition(key).dropDuplicates()
 
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:

@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 
 def once_per_request(df: DataFrame, key: str = "request_id") -> DataFrame:
-    """One row per request id.
-
-    Rows sharing an id are exact copies, and every column here is computed
-    from the row alone, so dropping whole-row duplicates is the same as
-    keeping one row per id. The rows are hash-partitioned by the id first:
-    the whole-row de-dup is then a hash aggregate needing no other exchange
-    (a de-dup on the id alone would sort the log to pick a survivor), and a
-    later join on the id reuses the partitioning. Repeats are rare, so a
-    map-side combine would save nothing.
+    """One row per request id; rows sharing an id are exact copies.
+
+    The de-dup keeps one survivor per id, so every other column comes out of
+    the aggregate rather than being a grouping key. That matters: filters on
+    computed columns (token validity, verdicts) then stay above the de-dup
+    instead of being pushed below it and copied into the per-row checks.
+    Callers project to the few columns they need first, so the shuffle
+    carries narrow rows.
     """
-    return df.repartition(key).dropDuplicates()
+    return df.dropDuplicates([key])
 
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.operators.auth import with_token_checks
 from shopflow.operators.common import once_per_request
 from shopflow.operators.orders import accepted_orders_with_users
+from shopflow.session import shared_dir
 
 
 def _orders_with_token_users(requests: DataFrame, bulk_requests: DataFrame, single_requests: DataFrame,
@@ -45,6 +46,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     changes; lineage is cut with reliable checkpoints.
     Returns (node, label).
     """
+    shared_dir(edges.sparkSession)  # reliable checkpoints need the shared folder
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
     both = both.checkpoint()

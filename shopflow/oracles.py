@@ -129,6 +129,54 @@ SELECT request_id, CASE WHEN "authorization" IS NULL OR "authorization" = '' THE
 FROM requests
 """
 
+# URL parts, literally: host after '://', path up to '?' or '#', query after '?'.
+_URL_PARTS = """
+  CASE WHEN regexp_matches(url, '^[^:/?#]*://') THEN regexp_extract(url, '^[^:/?#]*://([^/?#]*)', 1) END AS host,
+  CASE WHEN regexp_extract(regexp_replace(url, '^[^:/?#]*://[^/?#]*', ''), '^([^?#]*)', 1) = '' THEN '/'
+       ELSE regexp_extract(regexp_replace(url, '^[^:/?#]*://[^/?#]*', ''), '^([^?#]*)', 1) END AS path,
+  CASE WHEN strpos(regexp_replace(url, '^[^:/?#]*://[^/?#]*', ''), '?') > 0
+       THEN regexp_extract(regexp_replace(url, '^[^:/?#]*://[^/?#]*', ''), '\\?([^#]*)', 1) END AS query
+"""
+
+_LOG_LINE = """'[' || CASE WHEN microsecond(ts) % 1000000 = 0 THEN strftime(ts, '%Y-%m-%d %H:%M:%S')
+                   ELSE strftime(ts, '%Y-%m-%d %H:%M:%S.%f') END || '] ' || method || ' ' || url"""
+
+PRODUCT_GET_7_SQL = """
+SELECT 7::BIGINT AS requested_id, p.id IS NOT NULL AS found, CASE WHEN p.id IS NULL THEN 'Not found' END AS error,
+       p.id, p.name, p.price, p.category, p.brand, p.stock, p.rating, p.description
+FROM (SELECT 1) k LEFT JOIN products p ON p.id = 7
+"""
+
+CATALOG_LOAD_SQL = "SELECT id, name, price, category, brand, stock, rating, description FROM products"
+
+REQUEST_LOG_INGEST_SQL = f"""
+SELECT request_id, ts, CAST(ts AS DATE) AS day, method, {_URL_PARTS}, "authorization"
+FROM (SELECT DISTINCT ON (request_id) * FROM requests)
+"""
+
+ACCESS_LOG_EXPORT_SQL = f"SELECT CAST(ts AS DATE) AS day, {_LOG_LINE} AS line FROM requests"
+
+HEAVY_HITTER_PATHS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM requests),
+p AS (SELECT path, COUNT(*) AS n FROM (SELECT {_URL_PARTS} FROM r) GROUP BY path)
+SELECT path, CAST(n AS DOUBLE) AS est_requests FROM p WHERE n >= (SELECT COUNT(*) FROM r) * 0.01
+"""
+
+UPSTREAM_ERRORS_WINDOWS_SQL = """
+WITH c AS (SELECT DISTINCT ON (request_id) * FROM calls),
+s AS (SELECT *, CASE
+  WHEN path = '/api/orders' THEN CASE
+    WHEN error_kind = 'connect' THEN 503
+    WHEN error_kind IS NOT NULL THEN 500
+    WHEN upstream_status >= 400 THEN upstream_status
+    WHEN body_is_json THEN 200 ELSE 500 END
+  ELSE CASE WHEN error_kind IS NULL AND body_is_json THEN 200 ELSE 500 END END AS client_status FROM c)
+SELECT time_bucket(INTERVAL 5 MINUTES, ts) AS window_start, path, COUNT(*) AS n_calls,
+       COUNT(*) FILTER (WHERE client_status >= 500) AS n_failed,
+       COUNT(*) FILTER (WHERE error_kind = 'timeout') AS n_timeouts
+FROM s GROUP BY 1, 2
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "catalog_browse": CATALOG_BROWSE_ALL_SQL,
     "catalog_total_price": CATALOG_TOTAL_PRICE_SQL,
@@ -145,4 +193,10 @@ ORACLE_SQL: dict[str, str] = {
     "upstream_error_breakdown": UPSTREAM_ERROR_BREAKDOWN_SQL,
     "access_log_format": ACCESS_LOG_FORMAT_SQL,
     "bearer_extract": BEARER_EXTRACT_SQL,
+    "product_get": PRODUCT_GET_7_SQL,
+    "catalog_load": CATALOG_LOAD_SQL,
+    "request_log_ingest": REQUEST_LOG_INGEST_SQL,
+    "access_log_export": ACCESS_LOG_EXPORT_SQL,
+    "heavy_hitter_paths_approx": HEAVY_HITTER_PATHS_SQL,
+    "upstream_errors_stream": UPSTREAM_ERRORS_WINDOWS_SQL,
 }

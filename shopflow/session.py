@@ -41,14 +41,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write their tables and checkpoints below it. When the setting is
-    absent (a local session, as in tests) a fresh local folder is made and
+    absent in a local session (as in tests) a fresh local folder is made and
     registered as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    On a cluster the setting is required: a machine-local folder would not
+    survive the loss of an executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         configured = jdir.get() if jdir.isDefined() else None
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="shopflow-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)
         spark.conf.set("spark.checkpoint.dir", configured)

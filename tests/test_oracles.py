@@ -3,7 +3,7 @@
 import pytest
 
 from shopflow.oracles import ORACLE_SQL
-from shopflow.plans import catalog, gateway, auth
+from shopflow.plans import auth, catalog, gateway, streams
 
 from compare import assert_same_rows, duckdb_rows
 
@@ -23,6 +23,12 @@ JOBS = {
     "upstream_error_breakdown": gateway.upstream_error_breakdown,
     "access_log_format": gateway.access_log_format,
     "bearer_extract": auth.bearer_extract,
+    "product_get": catalog.product_get,
+    "catalog_load": catalog.catalog_load,
+    "request_log_ingest": gateway.request_log_ingest,
+    "access_log_export": gateway.access_log_export,
+    "heavy_hitter_paths_approx": gateway.heavy_hitter_paths_approx,
+    "upstream_errors_stream": streams.upstream_errors_stream,
 }
 
 

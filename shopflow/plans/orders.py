@@ -32,13 +32,15 @@ def order_request_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bulk_order_create(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create bulk orders: log them, store the catalog snapshot once, write receipts.
+    """Create bulk orders: keep every request's validation result, log the
+    orders, store the catalog snapshot once and write receipts.
 
     Returns the orders as stored.
     """
     t = Tables(spark, tables_dir)
     base = t.out("bulk_orders")
     products = t.products
+    O.order_request_validate(t.order_requests).write.mode("errorifexists").parquet(base + "/requests")
     orders = O.bulk_order_create(t.order_requests, products).withColumn("snapshot", F.lit(base + "/snapshot"))
     store_catalog_snapshot(products, base + "/snapshot")
     orders.write.mode("errorifexists").parquet(base + "/orders")

@@ -56,30 +56,34 @@ def access_line() -> F.Column:
     return F.concat(F.lit("["), python_text(F.col("ts")), F.lit("] "), F.col("method"), F.lit(" "), F.col("url"))
 
 
-def _routes_by_path(routes: DataFrame) -> DataFrame:
-    return F.broadcast(routes.groupBy(F.col("path").alias("_route_path")).agg(
-        F.collect_list(F.struct("method", "service", "upstream_path")).alias("_methods")))
-
-
 def with_route(verdicts: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add ``outcome``, ``route_status``, ``service``, ``upstream_path`` to rows with a verdict."""
-    joined = verdicts.join(_routes_by_path(routes), verdicts["path"] == F.col("_route_path"), "left")
-    match = F.filter(F.col("_methods"), lambda r: r["method"] == F.col("method"))
-    hit = F.try_element_at(match, F.lit(1))
+    """Add ``outcome``, ``route_status``, ``service``, ``upstream_path`` to rows with a verdict.
+
+    The route table is configuration (a handful of rows): it is joined twice,
+    broadcast, once on (path, method) for the route itself and once on path
+    alone to tell 405 from 404. A (method, path) pair names one route, and
+    the path side is made distinct, so each request keeps exactly one row.
+    """
+    exact = F.broadcast(routes.select(F.col("path").alias("_r_path"), F.col("method").alias("_r_method"),
+                                      "service", "upstream_path"))
+    paths = F.broadcast(routes.select(F.col("path").alias("_p_path")).distinct())
+    joined = (verdicts
+              .join(exact, (verdicts["path"] == exact["_r_path"]) & (verdicts["method"] == exact["_r_method"]), "left")
+              .join(paths, F.col("path") == F.col("_p_path"), "left"))
     unauthorized = F.col("verdict").isin("missing", "invalid")
     outcome = (F.when(unauthorized, "unauthorized")
-               .when(hit.isNotNull(), "routed")
-               .when(F.col("_route_path").isNotNull(), "method_not_allowed")
+               .when(F.col("_r_path").isNotNull(), "routed")
+               .when(F.col("_p_path").isNotNull(), "method_not_allowed")
                .otherwise("not_found"))
     out = joined.withColumn("outcome", outcome)
     routed = F.col("outcome") == "routed"
     return out.select(
-        *[c for c in verdicts.columns],
+        *verdicts.columns,
         "outcome",
         F.when(F.col("outcome") == "unauthorized", 401).when(F.col("outcome") == "method_not_allowed", 405)
         .when(F.col("outcome") == "not_found", 404).cast("int").alias("route_status"),
-        F.when(routed, hit["service"]).alias("service"),
-        F.when(routed, hit["upstream_path"]).alias("upstream_path"),
+        F.when(routed, F.col("service")).alias("service"),
+        F.when(routed, F.col("upstream_path")).alias("upstream_path"),
     )
 
 

@@ -61,11 +61,11 @@ def with_route(verdicts: DataFrame, routes: DataFrame) -> DataFrame:
 
     The route table is configuration (a handful of rows): it is joined twice,
     broadcast, once on (path, method) for the route itself and once on path
-    alone to tell 405 from 404. A (method, path) pair names one route, and
-    the path side is made distinct, so each request keeps exactly one row.
+    alone to tell 405 from 404. Rows repeating a (method, path) pair are
+    copies, so both sides are made distinct and each request keeps one row.
     """
     exact = F.broadcast(routes.select(F.col("path").alias("_r_path"), F.col("method").alias("_r_method"),
-                                      "service", "upstream_path"))
+                                      "service", "upstream_path").distinct())
     paths = F.broadcast(routes.select(F.col("path").alias("_p_path")).distinct())
     joined = (verdicts
               .join(exact, (verdicts["path"] == exact["_r_path"]) & (verdicts["method"] == exact["_r_method"]), "left")

@@ -59,13 +59,41 @@ def has_key(value: Column, key: str) -> Column:
     return F.coalesce(member(value, key).isNotNull(), F.lit(False))
 
 
-def as_text(value: Column) -> Column:
-    """A JSON string unchanged, JSON null as null, any other value as compact JSON."""
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
-    )
+def compact_json(value: Column) -> Column:
+    """Compact JSON text of a variant, escaping control characters the way
+    Python's json module does (lower-case hex, e.g. ``\\u000f``)."""
+    return _lower_escapes(F.to_json(value))
+
+
+def _lower_escapes(text: Column) -> Column:
+    lowered = text
+    for letter in "ABCDEF":
+        lowered = F.regexp_replace(lowered, r"(\\u00[01])" + letter, "$1" + letter.lower())
+    return F.when(F.instr(text, "\\u00") > 0, lowered).otherwise(text)
+
+
+def member_text(text: Column, key: str) -> Column:
+    """Compact JSON text of the top-level member ``key`` of a JSON object text,
+    with nested keys in their written order (the last of repeated keys wins)."""
+    members = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})
+    # The parsed map keeps repeated keys in written order; the last one wins.
+    matches = F.filter(F.map_entries(members), lambda e: e["key"] == F.lit(key))
+    return _lower_escapes(F.try_element_at(matches, F.lit(-1))["value"])
+
+
+def as_text(value: Column, ordered: Column | None = None) -> Column:
+    """A JSON string unchanged, JSON null as null, any other value as compact JSON.
+
+    Variant objects keep their keys sorted; pass ``ordered`` (see
+    ``member_text``) to render objects and arrays with keys in written order.
+    It is only evaluated for those values.
+    """
+    kind = F.schema_of_variant(value)
+    out = (F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
+           .when(kind == "STRING", F.variant_get(value, "$", "string")))
+    if ordered is not None:
+        out = out.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), ordered)
+    return out.otherwise(compact_json(value))
 
 
 def as_string_only(value: Column) -> Column:
@@ -80,7 +108,7 @@ def as_integer(value: Column) -> Column:
 
 def as_json(value: Column) -> Column:
     """Compact JSON text of a variant; ``null`` for JSON null, SQL null when absent."""
-    return F.to_json(value)
+    return compact_json(value)
 
 
 def as_array(value: Column) -> Column:

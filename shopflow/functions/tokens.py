@@ -123,7 +123,7 @@ def add_checks(df: DataFrame, token: str, ts: str, key: str, prefix: str = "tok_
         F.coalesce(F.col(p + "sig_match"), F.lit(False)).alias(p + "signature_ok"),
         exp_value.isNull().alias(p + "no_exp"),
         J.as_integer(exp_value).alias(p + "exp"),
-        J.as_text(F.col(p + "user_value")).alias(p + "user"),
+        J.as_text(F.col(p + "user_value"), J.member_text(F.col(p + "payload_text"), "user")).alias(p + "user"),
     )
     exp_ok = F.coalesce(F.col(p + "no_exp") | (epoch_seconds(F.col(ts)) < F.col(p + "exp")), F.lit(False))
     staged = staged.withColumn(p + "exp_ok", exp_ok)
@@ -137,6 +137,6 @@ def add_checks(df: DataFrame, token: str, ts: str, key: str, prefix: str = "tok_
     )
     staged = staged.withColumn(p + "reason", reason)
     staged = staged.withColumn(p + "valid", F.coalesce(F.col(p + "reason") == "valid", F.lit(False)))
-    return staged.drop(p + "seg_h", p + "seg_p", p + "seg_s", p + "three", p + "standard_header", p + "header", p + "payload",
-                       p + "header_text", p + "payload_text", p + "alg", p + "exp_value", p + "user_value",
+    return staged.drop(p + "seg_h", p + "seg_p", p + "seg_s", p + "three", p + "standard_header", p + "header",
+                       p + "payload", p + "header_text", p + "payload_text", p + "alg", p + "exp_value", p + "user_value",
                        p + "sig_match", p + "no_exp")

@@ -25,7 +25,8 @@ def _claims(logins: DataFrame, ttl_seconds: int) -> DataFrame:
     ok = F.col("_ok")
     value = F.col("_username")
     present = value.isNotNull()
-    user = F.when(ok, F.when(present, J.as_text(value)).otherwise(F.lit(GUEST)))
+    user = F.when(ok, F.when(present, J.as_text(value, J.member_text(F.col("body"), "username")))
+                  .otherwise(F.lit(GUEST)))
     user_json = F.when(ok, F.when(present, J.as_json(value)).otherwise(F.lit(f'"{GUEST}"')))
     exp = F.when(ok, epoch_seconds(F.col("ts")) + F.lit(ttl_seconds))
     return v.select(

@@ -31,7 +31,7 @@ def _validated(requests: DataFrame) -> DataFrame:
     status = F.when(~is_obj, F.lit(422)).when(~has_user, F.lit(400)).otherwise(F.lit(200))
     detail = (F.when(~is_obj, F.lit(NOT_AN_OBJECT))
               .when(~has_user, F.lit(MISSING_USER)))
-    user = F.when(status == 200, J.as_text(F.col("_user")))
+    user = F.when(status == 200, J.as_text(F.col("_user"), J.member_text(F.col("body"), "user")))
     return parsed.select("*", status.cast("int").alias("status"), detail.alias("detail"),
                          user.alias("user")).drop("_user", "_is_obj")
 
@@ -57,7 +57,7 @@ def single_order_intake(requests: DataFrame) -> DataFrame:
     ok = F.col("status") == 200
     return v.select(
         "request_id", "ts", "status", "user",
-        F.when(ok, J.as_text(F.col("_product"))).alias("product"),
+        F.when(ok, J.as_text(F.col("_product"), J.member_text(F.col("body"), "product"))).alias("product"),
         F.when(ok, J.as_integer(F.col("_price"))).alias("price"),
         F.when(ok, python_text(F.col("ts"))).alias("timestamp"),
     )

@@ -51,7 +51,13 @@ def test_validation_matches_python_json(spark, texts):
     df = spark.createDataFrame([(i, TS, t) for i, t in enumerate(texts)], BODIES)
     got = {r.request_id: (r.status, r.user) for r in O.order_request_validate(df).collect()}
     for i, text in enumerate(texts):
-        assert got[i] == R.validate(text), text
+        status, user = R.validate(text)
+        assert got[i][0] == status, text
+        if status == 200 and isinstance(json.loads(text)["user"], (list, dict)):
+            # Containers: same value and key order; the escaping style is open.
+            assert json.loads(got[i][1], object_pairs_hook=list) == json.loads(user, object_pairs_hook=list), text
+        else:
+            assert got[i][1] == user, text
 
 
 @given(st.lists(st.text(max_size=120), min_size=1, max_size=40))

@@ -89,9 +89,11 @@ def bulk_order_records(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Full stored records: each order with the catalog snapshot embedded.
 
     Every record holds the same array; at scale keep the snapshot stored once
-    (see ``plans.orders``) and embed only when a full record is needed.
+    (see ``plans.orders``) and embed only when a full record is needed. The
+    snapshot row grows with the catalog, so whether it is broadcast is left to
+    the optimizer's size estimate.
     """
-    snapshot = single_row(catalog_snapshot(products))
+    snapshot = catalog_snapshot(products)
     return orders.crossJoin(snapshot).select("request_id", "user", "products", "total_price", "timestamp")
 
 

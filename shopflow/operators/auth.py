@@ -157,3 +157,27 @@ def login_outcomes_daily(logins: DataFrame, ttl_seconds: int = 3600) -> DataFram
         F.count(F.when(null_user, 1)).alias("n_null_user"),
         F.count(F.when(~rejected & ~guest & ~null_user, 1)).alias("n_named"),
     )
+
+
+def token_adoption_daily(logins: DataFrame, requests: DataFrame, key: str, ttl_seconds: int = 3600) -> DataFrame:
+    """Per login day: sessions issued, and how many of their tokens the gateway
+    later saw (at all, and at or after expiry).
+
+    Logins are taken once per request id. The request log is first reduced to
+    one row per presented token (a hot token, such as a kiosk's, is combined
+    map-side), and only those per-token rows meet the issued sessions.
+    """
+    issued = token_sign(once_per_request(logins), key, ttl_seconds).join(
+        once_per_request(logins).select("request_id", "ts"), "request_id")
+    presented = once_per_request(requests.select("request_id", "ts", "authorization")).select(
+        bearer_token(F.col("authorization")).alias("access_token"), epoch_seconds(F.col("ts")).alias("_sec"))
+    per_token = presented.where(F.col("access_token").isNotNull()).groupBy("access_token").agg(
+        F.max("_sec").alias("_last_sec"))
+    joined = issued.join(per_token, "access_token", "left")
+    seen = F.col("_last_sec").isNotNull()
+    late = seen & (F.col("_last_sec") >= F.col("exp"))
+    return joined.groupBy(local_day(F.col("ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_issued"),
+        F.count(F.when(seen, 1)).alias("n_presented"),
+        F.count(F.when(late, 1)).alias("n_used_after_expiry"),
+    )

@@ -9,7 +9,7 @@ from shopflow.functions import jsonvalue as J
 from shopflow.functions.timefmt import local_day
 from shopflow.operators.common import top_n
 from shopflow.schemas import PRODUCT_FIELDS
-from shopflow.sources.order_log import ORDER_COLUMNS, order_log_read, parse_orders, with_order_fields
+from shopflow.sources.order_log import order_log_read, parse_orders, with_order_fields
 
 
 def order_lines_flatten(files: DataFrame) -> DataFrame:

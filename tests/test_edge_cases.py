@@ -4,7 +4,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shopflow.functions import jsonvalue as J
 from shopflow.functions.timefmt import parse_python_text, python_text
 from shopflow.operators import auth as A
 from shopflow.operators import catalog as C

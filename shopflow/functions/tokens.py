@@ -19,7 +19,8 @@ from shopflow.functions import jsonvalue as J
 from shopflow.functions.timefmt import epoch_seconds
 
 HEADER_JSON = '{"alg":"HS256","typ":"JWT"}'
-_SEGMENT = r"^[A-Za-z0-9_-]*\z"
+# Three base64url segments separated by dots, nothing else (no padding, no white space).
+_COMPACT = r"^[A-Za-z0-9_-]*\.[A-Za-z0-9_-]*\.[A-Za-z0-9_-]*\z"
 _BLOCK = 64
 
 
@@ -93,7 +94,7 @@ def add_checks(df: DataFrame, token: str, ts: str, key: str, prefix: str = "tok_
         F.try_element_at(parts, F.lit(1)).alias(p + "seg_h"),
         F.try_element_at(parts, F.lit(2)).alias(p + "seg_p"),
         F.try_element_at(parts, F.lit(3)).alias(p + "seg_s"),
-        (F.size(parts) == 3).alias(p + "three"),
+        F.col(token).rlike(_COMPACT).alias(p + "three"),
     )
     seg_h, seg_p, seg_s = F.col(p + "seg_h"), F.col(p + "seg_p"), F.col(p + "seg_s")
     # Almost every token carries the standard header segment; only other
@@ -115,8 +116,8 @@ def add_checks(df: DataFrame, token: str, ts: str, key: str, prefix: str = "tok_
     exp_value = F.col(p + "exp_value")
     staged = staged.select(
         "*",
-        F.coalesce(F.col(p + "three") & seg_h.rlike(_SEGMENT) & seg_p.rlike(_SEGMENT) & seg_s.rlike(_SEGMENT)
-                   & (F.col(p + "standard_header") | J.is_object(header)) & J.is_object(payload),
+        F.coalesce(F.col(p + "three") & (F.col(p + "standard_header") | J.is_object(header))
+                   & J.is_object(payload),
                    F.lit(False)).alias(p + "well_formed"),
         (F.col(p + "standard_header")
          | F.coalesce(J.as_string_only(F.col(p + "alg")) == F.lit("HS256"), F.lit(False))).alias(p + "alg_ok"),

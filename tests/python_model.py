@@ -137,3 +137,46 @@ def authorize(url, header, ts, key):
         return path, "missing"
     reason, _ = token_reason(token, ts, key)
     return path, "ok" if reason == "valid" else "invalid"
+
+
+_TS_TEXT = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\Z")
+
+
+def parse_timestamp(text):
+    import datetime as dt
+
+    if not isinstance(text, str) or not _TS_TEXT.match(text):
+        return None
+    base, _, frac = text.partition(".")
+    try:
+        value = dt.datetime.strptime(base, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+    return value.replace(microsecond=int(frac.ljust(6, "0")) if frac else 0)
+
+
+def stored_orders(file_name, content):
+    """(file_name, pos, order dict) for each object element of a log file."""
+    if content is None:
+        return []
+    try:
+        value = json.loads(content)
+    except (ValueError, RecursionError):
+        return []
+    if not isinstance(value, list):
+        return []
+    return [(file_name, pos, o) for pos, o in enumerate(value) if isinstance(o, dict)]
+
+
+def order_row(o):
+    bulk = "products" in o
+    items = o.get("products")
+    return (
+        "bulk" if bulk else "single",
+        as_text(o.get("user")),
+        o.get("product") if isinstance(o.get("product"), str) else None,
+        o.get("price") if is_int(o.get("price")) else None,
+        len(items) if bulk and isinstance(items, list) else None,
+        o.get("total_price") if is_int(o.get("total_price")) else None,
+        as_text(o.get("timestamp")),
+    )

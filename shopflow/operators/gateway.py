@@ -56,34 +56,39 @@ def access_line() -> F.Column:
     return F.concat(F.lit("["), python_text(F.col("ts")), F.lit("] "), F.col("method"), F.lit(" "), F.col("url"))
 
 
+def _routes_by_path(routes: DataFrame) -> DataFrame:
+    """One row per route path with its (method, service, upstream_path) list.
+
+    The route table is configuration (a handful of rows), so the result is
+    broadcast; requests then need a single hash lookup on their path.
+    """
+    return F.broadcast(routes.groupBy(F.col("path").alias("_route_path")).agg(
+        F.collect_list(F.struct("method", "service", "upstream_path")).alias("_methods")))
+
+
 def with_route(verdicts: DataFrame, routes: DataFrame) -> DataFrame:
     """Add ``outcome``, ``route_status``, ``service``, ``upstream_path`` to rows with a verdict.
 
-    The route table is configuration (a handful of rows): it is joined twice,
-    broadcast, once on (path, method) for the route itself and once on path
-    alone to tell 405 from 404. Rows repeating a (method, path) pair are
-    copies, so both sides are made distinct and each request keeps one row.
+    A request whose path has a route with exactly its method is routed; a
+    known path with another method is 405, an unknown path 404. Rows repeating
+    a (method, path) pair are copies, so the first match is the route.
     """
-    exact = F.broadcast(routes.select(F.col("path").alias("_r_path"), F.col("method").alias("_r_method"),
-                                      "service", "upstream_path").distinct())
-    paths = F.broadcast(routes.select(F.col("path").alias("_p_path")).distinct())
-    joined = (verdicts
-              .join(exact, (verdicts["path"] == exact["_r_path"]) & (verdicts["method"] == exact["_r_method"]), "left")
-              .join(paths, F.col("path") == F.col("_p_path"), "left"))
+    joined = verdicts.join(_routes_by_path(routes), verdicts["path"] == F.col("_route_path"), "left")
+    hit = F.try_element_at(F.filter(F.col("_methods"), lambda r: r["method"] == F.col("method")), F.lit(1))
     unauthorized = F.col("verdict").isin("missing", "invalid")
     outcome = (F.when(unauthorized, "unauthorized")
-               .when(F.col("_r_path").isNotNull(), "routed")
-               .when(F.col("_p_path").isNotNull(), "method_not_allowed")
+               .when(hit.isNotNull(), "routed")
+               .when(F.col("_route_path").isNotNull(), "method_not_allowed")
                .otherwise("not_found"))
-    out = joined.withColumn("outcome", outcome)
+    out = joined.withColumn("outcome", outcome).withColumn("_hit", hit)
     routed = F.col("outcome") == "routed"
     return out.select(
         *verdicts.columns,
         "outcome",
         F.when(F.col("outcome") == "unauthorized", 401).when(F.col("outcome") == "method_not_allowed", 405)
         .when(F.col("outcome") == "not_found", 404).cast("int").alias("route_status"),
-        F.when(routed, F.col("service")).alias("service"),
-        F.when(routed, F.col("upstream_path")).alias("upstream_path"),
+        F.when(routed, F.col("_hit.service")).alias("service"),
+        F.when(routed, F.col("_hit.upstream_path")).alias("upstream_path"),
     )
 
 

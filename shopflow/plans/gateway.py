@@ -31,6 +31,16 @@ def write_access_log(requests: DataFrame, out_dir: str) -> None:
     ordered.select("day", "line").write.mode("errorifexists").partitionBy("day").text(out_dir)
 
 
+def write_by_day(df: DataFrame, out_dir: str) -> None:
+    """Write a table partitioned by ``day`` without a file per task and day.
+
+    The rows come hash-partitioned by request id, so every task holds every
+    day. The rebalance hint regroups them by day, and adaptive execution
+    splits a day too large for one task, so each folder gets a few large files.
+    """
+    df.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(out_dir)
+
+
 def access_log_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the access log by day; return the written lines with their day."""
     t = Tables(spark, tables_dir)
@@ -53,8 +63,7 @@ def gateway_request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit every distinct request and store the table partitioned by day; return it."""
     t = Tables(spark, tables_dir)
     out = t.out("gateway_audit") + "/audit"
-    G.gateway_request_audit(t.requests, t.routes, t.calls, t.key).write.mode("errorifexists").partitionBy(
-        "day").parquet(out)
+    write_by_day(G.gateway_request_audit(t.requests, t.routes, t.calls, t.key), out)
     back = spark.read.parquet(out)
     return back.select("request_id", F.col("day").cast("date"), "method", "path", "verdict", "outcome",
                        "service", "client_status")
@@ -64,7 +73,7 @@ def request_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the clean request table, stored partitioned by day; return it."""
     t = Tables(spark, tables_dir)
     out = t.out("requests_clean") + "/requests"
-    G.request_log_ingest(t.requests).write.mode("errorifexists").partitionBy("day").parquet(out)
+    write_by_day(G.request_log_ingest(t.requests), out)
     back = spark.read.parquet(out)
     return back.select("request_id", "ts", F.col("day").cast("date"), "method", "host", "path", "query",
                        "authorization")

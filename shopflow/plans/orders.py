@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.operators import orders as O
 from shopflow.operators.catalog import product_struct
@@ -12,13 +13,19 @@ from shopflow.schemas import ORDER_LOG
 
 
 def append_to_order_log(rows: DataFrame, log_dir: str) -> None:
-    """Append order-log rows under the declared schema; existing files are untouched."""
+    """Append order-log rows under the declared schema, in one folder per order day.
+
+    Existing files are never touched; readers filtering on ``day`` only open
+    the folders they need.
+    """
     typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ORDER_LOG.fields])
-    typed.write.mode("append").parquet(log_dir)
+    typed.withColumn("day", F.to_date("ts")).write.mode("append").partitionBy("day").parquet(log_dir)
 
 
 def read_order_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    return spark.read.schema(ORDER_LOG).parquet(log_dir)
+    """The order log under its declared schema (plus the ``day`` folder column)."""
+    schema = T.StructType([*ORDER_LOG.fields, T.StructField("day", T.DateType())])
+    return spark.read.schema(schema).parquet(log_dir)
 
 
 def store_catalog_snapshot(products: DataFrame, snapshot_dir: str) -> None:
@@ -80,7 +87,7 @@ def order_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     single = O.single_order_intake(t.single_order_requests)
     append_to_order_log(O.order_log_rows(bulk_orders=bulk), log_dir)
     append_to_order_log(O.order_log_rows(single_orders=single), log_dir)
-    return read_order_log(spark, log_dir)
+    return read_order_log(spark, log_dir).select(*ORDER_LOG.fieldNames())
 
 
 def order_rejections_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

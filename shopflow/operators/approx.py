@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopflow.functions import urls
 from shopflow.functions.timefmt import local_day
 from shopflow.operators.common import once_per_request
-from shopflow.operators.gateway import valid_users
+from shopflow.operators.gateway import _URL_PARTS, valid_users
 from shopflow.operators.orders import single_order_intake
 
 # Relative standard deviation of the distinct-count sketch; 5 sigma is still
@@ -60,3 +60,13 @@ def heavy_hitter_paths_approx(requests: DataFrame, min_share: float = 0.01) -> D
     return (per_path.crossJoin(F.broadcast(total))
             .where(F.col("_n") >= F.col("_total") * F.lit(min_share))
             .select("path", F.col("_n").cast("double").alias("est_requests")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what queries of this module return; the tests compare the jobs with it.
+
+HEAVY_HITTER_PATHS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM requests),
+p AS (SELECT path, COUNT(*) AS n FROM (SELECT {_URL_PARTS} FROM r) GROUP BY path)
+SELECT path, CAST(n AS DOUBLE) AS est_requests FROM p WHERE n >= (SELECT COUNT(*) FROM r) * 0.01
+"""

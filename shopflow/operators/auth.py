@@ -181,3 +181,14 @@ def token_adoption_daily(logins: DataFrame, requests: DataFrame, key: str, ttl_s
         F.count(F.when(seen, 1)).alias("n_presented"),
         F.count(F.when(late, 1)).alias("n_used_after_expiry"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what queries of this module return; the tests compare the jobs with it.
+
+BEARER_EXTRACT_SQL = """
+SELECT request_id, CASE WHEN "authorization" IS NULL OR "authorization" = '' THEN NULL
+                        WHEN starts_with("authorization", 'Bearer ') THEN substr("authorization", 8)
+                        ELSE "authorization" END AS token
+FROM requests
+"""

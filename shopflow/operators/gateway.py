@@ -260,3 +260,55 @@ def user_sessions(requests: DataFrame, key: str, gap_seconds: int = 1800,
         F.count(F.lit(1)).alias("n_requests"),
         F.count(F.when(is_order, 1)).alias("n_orders"),
     ).drop("_session")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what queries of this module return; the tests compare the jobs with it.
+
+# URL parts, literally: host after '://', path up to '?' or '#', query after '?'.
+_URL_PARTS = """
+  CASE WHEN regexp_matches(url, '^[^:/?#]*://') THEN regexp_extract(url, '^[^:/?#]*://([^/?#]*)', 1) END AS host,
+  CASE WHEN regexp_extract(regexp_replace(url, '^[^:/?#]*://[^/?#]*', ''), '^([^?#]*)', 1) = '' THEN '/'
+       ELSE regexp_extract(regexp_replace(url, '^[^:/?#]*://[^/?#]*', ''), '^([^?#]*)', 1) END AS path,
+  CASE WHEN strpos(regexp_replace(url, '^[^:/?#]*://[^/?#]*', ''), '?') > 0
+       THEN regexp_extract(regexp_replace(url, '^[^:/?#]*://[^/?#]*', ''), '\\?([^#]*)', 1) END AS query
+"""
+
+_LOG_LINE = """'[' || CASE WHEN microsecond(ts) % 1000000 = 0 THEN strftime(ts, '%Y-%m-%d %H:%M:%S')
+                   ELSE strftime(ts, '%Y-%m-%d %H:%M:%S.%f') END || '] ' || method || ' ' || url"""
+
+UPSTREAM_OUTCOME_SQL = """
+SELECT request_id, path, CAST(CASE
+  WHEN path = '/api/orders' THEN CASE
+    WHEN error_kind = 'connect' THEN 503
+    WHEN error_kind IS NOT NULL THEN 500
+    WHEN upstream_status >= 400 THEN upstream_status
+    WHEN body_is_json THEN 200 ELSE 500 END
+  ELSE CASE WHEN error_kind IS NULL AND body_is_json THEN 200 ELSE 500 END END AS INTEGER) AS client_status
+FROM calls
+"""
+
+UPSTREAM_ERROR_BREAKDOWN_SQL = """
+WITH c AS (SELECT DISTINCT ON (request_id) * FROM calls)
+SELECT CAST(ts AS DATE) AS day, path, COUNT(*) AS n_calls,
+       COUNT(*) FILTER (WHERE error_kind = 'connect') AS n_connect,
+       COUNT(*) FILTER (WHERE error_kind = 'timeout') AS n_timeout,
+       COUNT(*) FILTER (WHERE upstream_status >= 400) AS n_error_status,
+       COUNT(*) FILTER (WHERE body_is_json = false) AS n_not_json,
+       AVG(elapsed_ms) AS avg_ms
+FROM c GROUP BY 1, 2
+"""
+
+ACCESS_LOG_FORMAT_SQL = """
+SELECT request_id,
+       '[' || CASE WHEN microsecond(ts) % 1000000 = 0 THEN strftime(ts, '%Y-%m-%d %H:%M:%S')
+                   ELSE strftime(ts, '%Y-%m-%d %H:%M:%S.%f') END || '] ' || method || ' ' || url AS line
+FROM requests
+"""
+
+ACCESS_LOG_EXPORT_SQL = f"SELECT CAST(ts AS DATE) AS day, {_LOG_LINE} AS line FROM requests"
+
+REQUEST_LOG_INGEST_SQL = f"""
+SELECT request_id, ts, CAST(ts AS DATE) AS day, method, {_URL_PARTS}, "authorization"
+FROM (SELECT DISTINCT ON (request_id) * FROM requests)
+"""

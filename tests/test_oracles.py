@@ -2,11 +2,39 @@
 
 import pytest
 
-from shopflow.oracles import ORACLE_SQL
+from shopflow.operators import approx as approx_ops
+from shopflow.operators import auth as auth_ops
+from shopflow.operators import catalog as catalog_ops
+from shopflow.operators import gateway as gateway_ops
 from shopflow.plans import auth, catalog, gateway, streams
+from shopflow.streaming import jobs as stream_jobs
 
 from compare import assert_same_rows, duckdb_rows
 
+ORACLE_SQL = {
+    "catalog_browse": catalog_ops.CATALOG_BROWSE_ALL_SQL,
+    "catalog_total_price": catalog_ops.CATALOG_TOTAL_PRICE_SQL,
+    "catalog_count": catalog_ops.CATALOG_COUNT_SQL,
+    "catalog_category_stats": catalog_ops.CATALOG_CATEGORY_STATS_SQL,
+    "catalog_brand_category_counts": catalog_ops.CATALOG_BRAND_CATEGORY_COUNTS_SQL,
+    "catalog_quality_report": catalog_ops.CATALOG_QUALITY_REPORT_SQL,
+    "catalog_import_parts": catalog_ops.CATALOG_IMPORT_PARTS_SQL,
+    "product_lookup_batch": catalog_ops.PRODUCT_LOOKUP_BATCH_SQL,
+    "lookup_outcomes_daily": catalog_ops.LOOKUP_OUTCOMES_DAILY_SQL,
+    "most_looked_up_products": catalog_ops.MOST_LOOKED_UP_PRODUCTS_SQL,
+    "top_rated_products_per_category": catalog_ops.TOP_RATED_PRODUCTS_PER_CATEGORY_SQL,
+    "product_get": catalog_ops.PRODUCT_GET_7_SQL,
+    "catalog_load": catalog_ops.CATALOG_LOAD_SQL,
+    "upstream_outcome": gateway_ops.UPSTREAM_OUTCOME_SQL,
+    "upstream_error_breakdown": gateway_ops.UPSTREAM_ERROR_BREAKDOWN_SQL,
+    "access_log_format": gateway_ops.ACCESS_LOG_FORMAT_SQL,
+    "access_log_export": gateway_ops.ACCESS_LOG_EXPORT_SQL,
+    "request_log_ingest": gateway_ops.REQUEST_LOG_INGEST_SQL,
+    "bearer_extract": auth_ops.BEARER_EXTRACT_SQL,
+    "heavy_hitter_paths_approx": approx_ops.HEAVY_HITTER_PATHS_SQL,
+    "upstream_errors_stream": stream_jobs.UPSTREAM_ERRORS_WINDOWS_SQL,
+}
+
 JOBS = {
     "catalog_browse": catalog.catalog_browse,
     "catalog_total_price": catalog.catalog_total_price,

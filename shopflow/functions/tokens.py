@@ -33,6 +33,7 @@ def _pads(key: str) -> tuple[bytes, bytes]:
 
 
 def b64url_encode_literal(text: str) -> str:
+    """Base64url without padding of a constant text, computed on the driver."""
     return base64.urlsafe_b64encode(text.encode("utf-8")).rstrip(b"=").decode("ascii")
 
 
@@ -63,7 +64,7 @@ def b64url_decode(segment: Column) -> Column:
 def sign(payload_json: Column, key: str) -> Column:
     """A compact HS256 token for the payload JSON text."""
     signing_input = F.concat(
-        F.lit(b64url_encode_literal(HEADER_JSON)), F.lit("."),
+        F.lit(STANDARD_HEADER_SEGMENT), F.lit("."),
         b64url_encode(F.encode(payload_json, "UTF-8")),
     )
     signature = b64url_encode(hmac_sha256(key, F.encode(signing_input, "UTF-8")))

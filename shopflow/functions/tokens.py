@@ -101,12 +101,15 @@ def add_checks(df: DataFrame, token: str, ts: str, key: str, prefix: str = "tok_
     # Almost every token carries the standard header segment; only other
     # headers are decoded and parsed.
     standard = F.coalesce(seg_h == F.lit(STANDARD_HEADER_SEGMENT), F.lit(False))
+    shaped = F.coalesce(F.col(p + "three"), F.lit(False))
+    # Tokens failing the shape test are malformed whatever they decode to, so
+    # they are neither decoded, parsed nor hashed.
     staged = staged.select(
         "*",
         standard.alias(p + "standard_header"),
-        F.when(~standard, F.try_validate_utf8(b64url_decode(seg_h).cast("string"))).alias(p + "header_text"),
-        F.try_validate_utf8(b64url_decode(seg_p).cast("string")).alias(p + "payload_text"),
-        (b64url_decode(seg_s) == hmac_sha256(key, F.encode(F.concat(seg_h, F.lit("."), seg_p), "UTF-8")))
+        F.when(shaped & ~standard, F.try_validate_utf8(b64url_decode(seg_h).cast("string"))).alias(p + "header_text"),
+        F.when(shaped, F.try_validate_utf8(b64url_decode(seg_p).cast("string"))).alias(p + "payload_text"),
+        F.when(shaped, b64url_decode(seg_s) == hmac_sha256(key, F.encode(F.concat(seg_h, F.lit("."), seg_p), "UTF-8")))
         .alias(p + "sig_match"),
     )
     staged = J.with_parsed(staged, F.col(p + "header_text"), p + "header")

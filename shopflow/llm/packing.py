@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shopflow.llm.text import WordCache
+
 SEQUENCE_TOKENS = 4096
 SEPARATOR_ID = 1
 # remainders packed together in one task
 BLOCK_DOCUMENTS = 10_000
-# encoded words kept in each Python worker; all are encoded anew once it is full
+# encoded words that each Python worker keeps at least
 CACHE_WORDS = 300_000
 # sequences that one document of an underfull sequence is tried against
 TRIED_SEQUENCES = 32
@@ -39,13 +41,14 @@ PIECES_TYPE = "doc_id long, piece int, start long, length long, ids binary"
 class WordEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that never join words across a space or line break and mark the last
-    token of a word with ``</w>``: texts are cut there, and each distinct word is encoded
-    once. Words of Latin letters and trailing punctuation are encoded together in bulk,
-    all others one by one with the tokenizer's own rules.
+    For tokenizers that ignore case and white space, never join words across a space, split
+    punctuation from letters and mark the last token of a word with ``</w>``. Texts are cut
+    accordingly and each distinct word is encoded once: words of letters together in bulk,
+    all others one by one.
     """
 
-    plain = re.compile(r"([a-zà-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+    # Not "'" and "|", with which contractions and special tokens are written.
+    trailing = re.compile(r"(?<=[a-zà-öø-ÿ])([!-&(-/:-@\[-`{}~]+)(?=[ \n]|$)")
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -55,37 +58,35 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.words = WordCache(CACHE_WORDS, self._learn)
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        matches = {w: self.plain.fullmatch(w.lower()) for w in words}
-        parts = list({p for m in matches.values() if m for p in m.groups()}.difference(self.parts))
-        if parts:
-            ids = self._encode([" ".join(parts)])[0]
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            assert len(ends) == len(parts), "the tokenizer doesn't mark the ends of words"
-            raw, last = ids.tobytes(), 0
-            for part, end in zip(parts, (4 * ends).tolist()):
-                self.parts[part] = raw[last:end]
-                last = end
-        other = [w for w, m in matches.items() if not m]
-        self.known.update(zip(other, (ids.tobytes() for ids in self._encode(other))))
-        self.known.update((w, self.parts[m[1]] + self.parts[m[2]]) for w, m in matches.items() if m)
+    def _learn(self, words: list[str]) -> Iterator[bytes]:
+        letters = [w for w in words if w.isalpha()]
+        ids = self._ids([" ".join(letters)])[0]
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        if len(ends) != len(letters):
+            raise ValueError("the tokenizer doesn't mark the ends of words")
+        raw = ids.tobytes()
+        bulk = (raw[a:b] for a, b in zip([0, *ends], ends))
+        single = (i.tobytes() for i in self._ids([w for w in words if not w.isalpha()]))
+        return (next(bulk) if w.isalpha() else next(single) for w in words)
+
+    def _cut(self, text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:  # case and accents of other scripts are left to the tokenizer
+            return text.replace("\n", " ").split(" ")
+        return self.trailing.sub(r" \1", text.lower()).replace("\n", " ").split(" ")
 
     def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
         for first in range(0, len(texts), 200):
-            cut = [t.replace("\n", " ").split(" ") for t in texts[first:first + 200]]
-            for cache in (self.known, self.parts):
-                if len(cache) > CACHE_WORDS:
-                    cache.clear()
-            self.parts[""] = b""
-            self._learn(set(chain.from_iterable(cut)).difference(self.known))
+            cut = [self._cut(t) for t in texts[first:first + 200]]
+            known = self.words.covering(chain.from_iterable(cut))
             for words in cut:
-                yield b"".join(map(self.known.__getitem__, words))
+                yield b"".join(map(known.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable, Iterable
 
 _LETTERS_AND_DIGITS = (string.ascii_letters + string.digits).encode()
 _FOLDED = bytes(ord(chr(c).lower()) if c > 127 or c in _LETTERS_AND_DIGITS else 32 for c in range(128)) \
@@ -29,3 +30,28 @@ def shingles(text: str | None, size: int) -> list[bytes]:
     if len(own) <= size:
         return [b" ".join(own)] if own else []
     return list(map(b" ".join, zip(*(own[i:] for i in range(size)))))
+
+
+class WordCache:
+    """What ``learn`` worked out for the latest words.
+
+    ``learn`` gets new words and returns a value for each. Once ``size`` words are held,
+    those that aren't asked for while the next ``size`` come in are dropped, so that common
+    words stay and memory is bounded.
+    """
+
+    def __init__(self, size: int, learn: Callable[[list], Iterable]):
+        self.size, self.learn = size, learn
+        self.known: dict = {}
+        self.older: dict = {}
+
+    def covering(self, words: Iterable) -> dict:
+        """A dictionary that has all of ``words``."""
+        if len(self.known) > self.size:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        if missing := set(words).difference(known):
+            known.update((w, older[w]) for w in missing if w in older)
+            if new := [w for w in missing if w not in known]:
+                known.update(zip(new, self.learn(new)))
+        return known

@@ -17,11 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.text import WordCache
+
 SPACE = "▁"
 # below the worst piece, for a character that no piece covers
 UNKNOWN_PENALTY = 10.0
-# counted words kept in each Python worker; all are counted anew once it is full
-CACHE_WORDS = 400_000
+# counted words that each Python worker keeps at least
+CACHE_WORDS = 300_000
 
 
 def read_pieces(path: str) -> list[tuple[str, float]]:
@@ -52,7 +54,7 @@ class TokenCounter:
         # A piece with a space or line break after another character could cross a cut there.
         cuts = [c for c in (SPACE, "\n") if not any(c in p.lstrip(c) for p in scores)]
         self.segments = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*" if len(cuts) == 2 else r"(?s:.+)")
-        self.known: dict[str, int] = {}
+        self.words = WordCache(CACHE_WORDS, lambda segments: map(self._count_segment, segments))
 
     def _count_segment(self, segment: str) -> int:
         ending: list[list[tuple[int, float, int]]] = [[] for _ in segment]
@@ -77,14 +79,7 @@ class TokenCounter:
         if not text:
             return 0
         segments = self.segments.findall(SPACE + text.replace(" ", SPACE))
-        try:
-            return sum(map(self.known.__getitem__, segments))
-        except KeyError:
-            if len(self.known) > CACHE_WORDS:
-                self.known.clear()
-            for s in set(segments).difference(self.known):
-                self.known[s] = self._count_segment(s)
-            return sum(map(self.known.__getitem__, segments))
+        return sum(map(self.words.covering(segments).__getitem__, segments))
 
 
 @functools.lru_cache(maxsize=2)

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from shopflow.llm import decontamination, language_id, near_duplicates, packing
 from shopflow.session import run_dir
 
-# A document is kept if its likeliest language has at least this mean word probability.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def _unused(docs: DataFrame, name: str) -> str:
     """``name``, prolonged until no column of ``docs`` has it."""
@@ -29,13 +26,11 @@ def _unused(docs: DataFrame, name: str) -> str:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: those without letters, and those whose
-    words fit no single language."""
+    """Drop documents in no language: those without a letter. Texts in several languages stay."""
     found = _unused(docs, "found")
     model = language_id.fit(docs)
     known = docs.withColumn(found, language_id.language(spark, model, F.col("text")))
-    return known.where((F.col(found)["lang"] != language_id.UNKNOWN)
-                       & (F.col(found)["score"] >= LEAST_LANGUAGE_SCORE)).drop(found)
+    return known.where(F.col(found)["lang"] != language_id.UNKNOWN).drop(found)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

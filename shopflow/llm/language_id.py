@@ -23,7 +23,7 @@ from shopflow.llm.text import encode
 UNKNOWN = "und"
 FEATURES = 1 << 18
 # documents per language that the model is trained on, about
-TRAINED_DOCUMENTS = 250
+TRAINED_DOCUMENTS = 60
 TRAINING_STEPS = 30
 # words of a training sequence; runs of one language within it
 SEQUENCE_WORDS, RUN_WORDS = 64, (4, 40)
@@ -229,11 +229,13 @@ def train(rows: Sequence[tuple[str | None, str]], seed: int = 5) -> LanguageMode
         both = forward * backward
         both /= both.sum(axis=2, keepdims=True)
         error = wanted - both.transpose(1, 0, 2).reshape(-1, k)
-        joint = forward[:-1, :, :, None] * transition * (emission[1:] * backward[1:])[:, :, None, :]
-        joint /= joint.sum(axis=(2, 3), keepdims=True)
+        joint = np.zeros((k, k))
+        for t in range(1, SEQUENCE_WORDS):
+            both_words = forward[t - 1][:, :, None] * transition * (emission[t] * backward[t])[:, None, :]
+            joint += (both_words / both_words.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
         by_word = np.column_stack([np.bincount(which, error[:, i], len(number)) for i in range(k)])
         slope = np.column_stack([np.bincount(found, by_word[owner, i], FEATURES) for i in range(k)]) / len(words)
-        slope_s = (pairs - joint.sum(axis=(0, 1))) / len(words)
+        slope_s = (pairs - joint) / len(words)
         size_w += slope ** 2
         size_s += slope_s ** 2
         weights += 0.5 * slope / np.sqrt(size_w)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shopflow.llm.text import WordCache
+from shopflow.session import run_dir
 
 SEQUENCE_TOKENS = 4096
 SEPARATOR_ID = 1
@@ -194,8 +195,13 @@ def pack(pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_TOKENS) -
     """``pieces`` with sequence_id and offset: where each piece lies.
 
     Needs doc_id, piece and length (1 to ``capacity``); all other columns are carried along.
-    Offsets are gapless within a sequence. ``n_documents`` sets the number of blocks.
+    Offsets are gapless within a sequence. ``n_documents`` sets the number of blocks. The
+    pieces are first written to the shared folder, since full and other pieces are read apart.
     """
+    spark = pieces.sparkSession
+    stored = run_dir(spark, "packed_pieces")
+    pieces.write.parquet(stored)
+    pieces = spark.read.schema(pieces.schema).parquet(stored)
     blocks = max(1, math.ceil(n_documents / BLOCK_DOCUMENTS))
 
     def solve(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:

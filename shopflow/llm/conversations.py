@@ -37,19 +37,22 @@ def _ancestors(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     known = messages.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("there"))
     links = messages.select("tree_id", "message_id", "parent_id", "score").join(known, ["tree_id", "parent_id"], "left")
     step = links.select("tree_id", "message_id", F.expr("if(there, parent_id, null)").alias("up"), "score").checkpoint()
-    jumps = []
+    jumps: list[DataFrame] = []
+    done = step.where("up is null").drop("up")
     deepest = None
-    while step.where("up is not null").limit(1).count():
+    while (climbing := step.where("up is not null")).limit(1).count():
         if deepest is None:
             deepest = step.groupBy("tree_id").count().agg(F.max("count")).first()[0]
         if 2 ** len(jumps) > deepest:
             break
-        jumps.append(step)
-        upper = step.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("further"), F.col("score").alias("more"))
-        step = (step.join(upper, ["tree_id", "up"], "left")
-                .select("tree_id", "message_id", F.col("further").alias("up"),
-                        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")).checkpoint())
-    return jumps, step.where("up is null").select("tree_id", "message_id", "score")
+        jumps.append(climbing)
+        upper = done.withColumn("up", F.lit(None).cast(step.schema["up"].dataType)).unionByName(climbing)
+        upper = upper.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("further"), F.col("score").alias("more"))
+        step = (climbing.join(upper, ["tree_id", "up"])
+                .select("tree_id", "message_id", F.col("further").alias("up"), (F.col("score") + F.col("more")).alias("score"))
+                .checkpoint())
+        done = done.unionByName(step.where("up is null").drop("up"))
+    return jumps, done
 
 
 def ranked_branches(messages: DataFrame, branches: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -80,13 +83,16 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
         "tree_id", "message_id", "parent_id", F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     rows = (rows.where("tree_id is not null and message_id is not null").groupBy("tree_id", "message_id")
-            .agg(F.min(F.struct("parent_id", "role", "text", "score")).alias("m")).select("tree_id", "message_id", "m.*"))
+            .agg(F.min(F.struct("parent_id", "role", "text", "score")).alias("m")).select("tree_id", "message_id", "m.*")
+            .checkpoint())
     leaves, jumps = ranked_branches(rows, branches)
     path = leaves.withColumn("above", F.lit(0))
-    for k in range(len(jumps) - 1, -1, -1):
-        higher = (path.join(jumps[k], ["tree_id", "message_id"]).where("up is not null")
-                  .select("tree_id", "branch", F.col("up").alias("message_id"), F.col("above") + 2 ** k))
-        path = path.union(higher)
+    for k in range(len(jumps) - 1, -1, -1):  # each message so far, and the one 2**k above it
+        higher = F.struct(F.col("up").alias("message_id"), (F.col("above") + 2 ** k).alias("above"))
+        both = F.array(F.struct("message_id", "above"), higher)
+        path = (path.join(jumps[k].drop("score"), ["tree_id", "message_id"], "left")
+                .select("tree_id", "branch", F.explode(both).alias("m")).select("tree_id", "branch", "m.*")
+                .where("message_id is not null"))
     head = F.concat(F.lit(START), escape(F.col("role")), F.lit(MESSAGE))
     turns = (path.join(rows.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])
              .select("tree_id", "branch", "above", (F.col("role") == LEARNED_ROLE).alias("is_learned"),

@@ -3,7 +3,8 @@
 Spark's JSON parsers ignore text after the first value. Request bodies must be
 exactly one value, so the text is parsed inside an array followed by a marker
 element: the body is valid only when the array holds two elements and the
-second one is the marker.
+second one is the marker. The marker is the text's own SHA-256, which no text
+can contain, so it is neither forged nor met by chance.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MARKER = "#shopflow-end-of-text#"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _OBJECT_PROBE = "struct<`#shopflow-object-probe#`:variant>"
 
 
+def end_marker(text: Column) -> Column:
+    return F.sha2(text, 256)
+
+
 def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
     """Add column ``name``: the variant of ``text`` when it is exactly one JSON
     value, else null.
@@ -26,13 +30,10 @@ def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
     the optimizer never copies it into each expression that reads it.
     """
     tmp = f"__{name}_wrapped"
-    wrapped = df.withColumn(tmp, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]'))))
+    wrapped = df.withColumn(tmp, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end_marker(text), F.lit('"]'))))
     w = F.col(tmp)
-    whole = (
-        (F.try_variant_get(w, "$[1]", "string") == F.lit(_MARKER))
-        & F.variant_get(w, "$[2]", "variant").isNull()
-        & (F.instr(text, _MARKER) == 0)
-    )
+    whole = ((F.try_variant_get(w, "$[1]", "string") == end_marker(text))
+             & F.variant_get(w, "$[2]", "variant").isNull())
     return wrapped.withColumn(name, F.when(whole, F.variant_get(w, "$[0]", "variant"))).drop(tmp)
 
 
@@ -84,16 +85,14 @@ def member_text(text: Column, key: str) -> Column:
 def as_text(value: Column, ordered: Column | None = None) -> Column:
     """A JSON string unchanged, JSON null as null, any other value as compact JSON.
 
-    Variant objects keep their keys sorted; pass ``ordered`` (see
-    ``member_text``) to render objects and arrays with keys in written order.
-    It is only evaluated for those values.
+    Variants sort the keys of objects and shorten numbers such as ``100.0``; pass
+    ``ordered`` (see ``member_text``) to render values as they were written. It is
+    only evaluated for values that aren't strings.
     """
     kind = F.schema_of_variant(value)
     out = (F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
            .when(kind == "STRING", F.variant_get(value, "$", "string")))
-    if ordered is not None:
-        out = out.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), ordered)
-    return out.otherwise(compact_json(value))
+    return out.otherwise(compact_json(value) if ordered is None else ordered)
 
 
 def as_string_only(value: Column) -> Column:

@@ -16,8 +16,8 @@ _TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 def python_text(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.ffffff``, the fraction left out when it is zero."""
-    full = F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.when(full.endswith(".000000"), F.substring(full, 1, 19)).otherwise(full)
+    short = ts.cast("string")  # the fraction without trailing zeros
+    return F.when(F.length(short) > 19, F.rpad(short, 26, "0")).otherwise(short)
 
 
 def parse_python_text(text: Column) -> Column:
@@ -26,8 +26,13 @@ def parse_python_text(text: Column) -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01, reading the wall time as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
+    """Microseconds since 1970-01-01, reading the wall time as UTC.
+
+    Built from the fields of the wall time, since differences of zone-less times follow
+    the clock changes of the session's time zone.
+    """
+    minutes = F.unix_date(ts.cast("date")).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
 
 
 def epoch_seconds(ts: Column) -> Column:

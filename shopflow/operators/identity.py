@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.auth import with_token_checks
 from shopflow.operators.common import once_per_request
+from shopflow.operators.graph import connected_components
 from shopflow.operators.orders import accepted_orders_with_users
 from shopflow.session import shared_dir
 
@@ -37,41 +38,12 @@ def identity_edges(requests: DataFrame, bulk_requests: DataFrame, single_request
                         F.greatest("body_user", "token_user").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its component.
-
-    Min-label propagation with pointer jumping, as DataFrame joins. Each
-    round, every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label. Rounds stop when no label
-    changes; lineage is cut with reliable checkpoints.
-    Returns (node, label).
-    """
-    shared_dir(edges.sparkSession)  # reliable checkpoints need the shared folder
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    both = both.checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("_nl"))
-        stepped = labels.join(neighbour.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("_nl", "label")).alias("label"))
-        jumped = stepped.alias("s").join(stepped.select(F.col("node").alias("_ln"), F.col("label").alias("_ll")),
-                                         F.col("s.label") == F.col("_ln"), "left").select(
-            "node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def identity_clusters(requests: DataFrame, bulk_requests: DataFrame, single_requests: DataFrame,
                       key: str) -> DataFrame:
     """Connected clusters of names that place orders for each other."""
-    labels = connected_components(identity_edges(requests, bulk_requests, single_requests, key))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("user"), F.col("label").alias("cluster"),
-                                              "cluster_size")
+    edges = identity_edges(requests, bulk_requests, single_requests, key)
+    shared_dir(edges.sparkSession)  # reliable checkpoints need the shared folder
+    members = connected_components(edges, "a", "b")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return members.join(sizes, "component").select(F.col("node").alias("user"), F.col("component").alias("cluster"),
+                                                   "cluster_size")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shopflow.functions import jsonvalue as J
 from shopflow.functions.timefmt import local_day
 from shopflow.operators.common import top_n
-from shopflow.schemas import PRODUCT_FIELDS
 from shopflow.sources.order_log import order_log_read, parse_orders, with_order_fields
 
 
@@ -16,22 +15,18 @@ def order_lines_flatten(files: DataFrame) -> DataFrame:
     """One row per ordered product line: each product object of a bulk order,
     and each single order as line 0."""
     parsed = with_order_fields(parse_orders(files))
-    bulk = parsed.where(F.col("kind") == "bulk").select(
-        "file_name", "pos", "kind", "user", "timestamp",
-        F.posexplode("_items").alias("line", "_item"))
-    bulk = J.with_members(bulk.where(J.is_object(F.col("_item"))), "_item",
-                          {"_i_id": "id", "_i_name": "name", "_i_price": "price"})
-    bulk = bulk.select(
+    is_bulk = F.col("kind") == "bulk"
+    items = F.when(is_bulk, F.col("_items")).otherwise(F.array("_order"))  # a single order is its own line
+    lines = parsed.select("file_name", "pos", "kind", "user", "product", F.col("price").alias("_price"), "timestamp",
+                          F.posexplode(items).alias("line", "_item"))
+    lines = J.with_members(lines.where(J.is_object(F.col("_item"))), "_item",
+                           {"_i_id": "id", "_i_name": "name", "_i_price": "price"})
+    return lines.select(
         "file_name", "pos", F.col("line").cast("int"), "kind", "user",
-        J.as_integer(F.col("_i_id")).alias("product_id"),
-        J.as_string_only(F.col("_i_name")).alias("product_name"),
-        J.as_integer(F.col("_i_price")).alias("price"),
+        F.when(is_bulk, J.as_integer(F.col("_i_id"))).alias("product_id"),
+        F.when(is_bulk, J.as_string_only(F.col("_i_name"))).otherwise(F.col("product")).alias("product_name"),
+        F.when(is_bulk, J.as_integer(F.col("_i_price"))).otherwise(F.col("_price")).alias("price"),
         "timestamp")
-    single = parsed.where(F.col("kind") == "single").select(
-        "file_name", "pos", F.lit(0).alias("line"), "kind", "user",
-        F.lit(None).cast("bigint").alias("product_id"), F.col("product").alias("product_name"),
-        "price", "timestamp")
-    return bulk.unionByName(single)
 
 
 def bulk_total_audit(files: DataFrame) -> DataFrame:
@@ -94,33 +89,22 @@ def top_products_by_revenue(files: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "product_name", "revenue", "n_lines")
 
 
-def _item_json(item: F.Column) -> F.Column:
-    """A product object as JSON text: catalog keys first in catalog order, then the rest."""
-    members = F.try_variant_get(item, "$", "map<string,variant>")
-    order = F.array(*[F.lit(k) for k in PRODUCT_FIELDS])
-    keys = F.map_keys(members)
-    known = F.filter(order, lambda k: F.array_contains(keys, k))
-    others = F.array_sort(F.filter(keys, lambda k: ~F.array_contains(order, k)))
-    ordered = F.concat(known, others)
-    pairs = F.transform(ordered, lambda k: F.concat(J.quote(k), F.lit(":"), F.to_json(members[k])))
-    return F.when(members.isNull(), F.to_json(item)).otherwise(
-        F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}")))
+def order_json(order: F.Column, text: F.Column, kind: F.Column) -> F.Column:
+    """One stored order as compact JSON with exactly its shape's keys, nulls kept.
 
-
-def order_json(order: F.Column, kind: F.Column) -> F.Column:
-    """One stored order as compact JSON with exactly its shape's keys, nulls kept."""
+    Values are copied as they were written, with their keys' order and number format.
+    """
     def value(key: str) -> F.Column:
-        return F.coalesce(F.to_json(J.member(order, key)), F.lit("null"))
+        own = J.member(order, key)
+        is_text = F.schema_of_variant(own) == "STRING"
+        return F.coalesce(F.when(is_text, F.to_json(own)).otherwise(J.member_text(text, key)), F.lit("null"))
+
+    def shape(*keys: str) -> F.Column:
+        members = [F.concat(F.lit(f'"{key}":'), value(key)) for key in keys]
+        return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
-    items = J.as_array(J.member(order, "products"))
-    products = F.when(items.isNull(), value("products")).otherwise(
-        F.concat(F.lit("["), F.array_join(F.transform(items, _item_json), ","), F.lit("]")))
-    single = F.concat(F.lit('{"user":'), value("user"), F.lit(',"product":'), value("product"),
-                      F.lit(',"price":'), value("price"), F.lit(',"timestamp":'), value("timestamp"), F.lit("}"))
-    bulk = F.concat(F.lit('{"user":'), value("user"), F.lit(',"products":'), products,
-                    F.lit(',"total_price":'), value("total_price"), F.lit(',"timestamp":'), value("timestamp"),
-                    F.lit("}"))
-    return F.when(kind == "bulk", bulk).otherwise(single)
+    return (F.when(kind == "bulk", shape("user", "products", "total_price", "timestamp"))
+            .otherwise(shape("user", "product", "price", "timestamp")))
 
 
 def order_log_files_content(files: DataFrame, orders_per_file: int = 1000) -> DataFrame:
@@ -133,7 +117,7 @@ def order_log_files_content(files: DataFrame, orders_per_file: int = 1000) -> Da
     texts = parsed.select(
         F.concat(F.substring(F.sha2(F.col("file_name"), 256), 1, 16), F.lit("-"),
                  F.floor(F.col("pos") / orders_per_file).cast("string")).alias("file_key"),
-        "pos", order_json(F.col("_order"), F.col("kind")).alias("_json"))
+        "pos", order_json(F.col("_order"), F.col("_text"), F.col("kind")).alias("_json"))
     grouped = texts.groupBy("file_key").agg(F.sort_array(F.collect_list(F.struct("pos", "_json"))).alias("_items"))
     return grouped.select("file_key", F.concat(
         F.lit("["), F.array_join(F.transform("_items", lambda x: x["_json"]), ","), F.lit("]")).alias("content"))

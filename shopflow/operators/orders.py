@@ -97,6 +97,11 @@ def bulk_order_records(orders: DataFrame, products: DataFrame) -> DataFrame:
     return orders.crossJoin(snapshot).select("request_id", "user", "products", "total_price", "timestamp")
 
 
+def _snapshot(orders: DataFrame) -> F.Column:
+    known = F.col("snapshot") if "snapshot" in orders.columns else F.lit(None)
+    return known.cast("string").alias("snapshot")
+
+
 def order_log_rows(bulk_orders: DataFrame | None = None, single_orders: DataFrame | None = None) -> DataFrame:
     """Bulk orders and accepted single orders under the order-log schema (either may be omitted)."""
     parts = []
@@ -105,13 +110,13 @@ def order_log_rows(bulk_orders: DataFrame | None = None, single_orders: DataFram
             "request_id", F.lit("bulk").alias("kind"), "user",
             F.lit(None).cast("string").alias("product"), F.lit(None).cast("bigint").alias("price"),
             F.col("total_products").cast("bigint"), F.col("total_price").cast("bigint"),
-            F.col("order_ts").alias("ts"),
+            F.col("order_ts").alias("ts"), _snapshot(bulk_orders),
         ))
     if single_orders is not None:
         parts.append(single_orders.where(F.col("status") == 200).select(
             "request_id", F.lit("single").alias("kind"), "user", "product", "price",
             F.lit(None).cast("bigint").alias("total_products"),
-            F.lit(None).cast("bigint").alias("total_price"), "ts",
+            F.lit(None).cast("bigint").alias("total_price"), "ts", _snapshot(single_orders),
         ))
     if not parts:
         raise ValueError("order_log_rows needs bulk or single orders")

@@ -42,12 +42,11 @@ def write_by_day(df: DataFrame, out_dir: str) -> None:
 
 
 def access_log_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the access log by day; return the written lines with their day."""
+    """Write the access log by day; return its lines, one per request row, with their day."""
     t = Tables(spark, tables_dir)
     out = t.out("access_log") + "/lines"
     write_access_log(t.requests, out)
-    back = spark.read.text(out)
-    return back.select(F.col("day").cast("date").alias("day"), F.col("value").alias("line"))
+    return t.requests.select(F.to_date("ts").alias("day"), G.access_line().alias("line"))
 
 
 def route_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +62,9 @@ def gateway_request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit every distinct request and store the table partitioned by day; return it."""
     t = Tables(spark, tables_dir)
     out = t.out("gateway_audit") + "/audit"
-    write_by_day(G.gateway_request_audit(t.requests, t.routes, t.calls, t.key), out)
-    back = spark.read.parquet(out)
+    audit = G.gateway_request_audit(t.requests, t.routes, t.calls, t.key)
+    write_by_day(audit, out)
+    back = spark.read.schema(audit.schema).parquet(out)
     return back.select("request_id", F.col("day").cast("date"), "method", "path", "verdict", "outcome",
                        "service", "client_status")
 
@@ -73,8 +73,9 @@ def request_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the clean request table, stored partitioned by day; return it."""
     t = Tables(spark, tables_dir)
     out = t.out("requests_clean") + "/requests"
-    write_by_day(G.request_log_ingest(t.requests), out)
-    back = spark.read.parquet(out)
+    clean = G.request_log_ingest(t.requests)
+    write_by_day(clean, out)
+    back = spark.read.schema(clean.schema).parquet(out)
     return back.select("request_id", "ts", F.col("day").cast("date"), "method", "host", "path", "query",
                        "authorization")
 

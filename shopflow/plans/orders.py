@@ -87,7 +87,7 @@ def order_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     single = O.single_order_intake(t.single_order_requests)
     append_to_order_log(O.order_log_rows(bulk_orders=bulk), log_dir)
     append_to_order_log(O.order_log_rows(single_orders=single), log_dir)
-    return read_order_log(spark, log_dir).select(*ORDER_LOG.fieldNames())
+    return read_order_log(spark, log_dir).drop("day", "snapshot")
 
 
 def order_rejections_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

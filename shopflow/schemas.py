@@ -93,4 +93,6 @@ ORDER_LOG = T.StructType([
     T.StructField("total_products", T.LongType()),
     T.StructField("total_price", T.LongType()),
     T.StructField("ts", T.TimestampNTZType()),
+    # Folder of the stored catalog that a bulk order was priced from.
+    T.StructField("snapshot", T.StringType()),
 ])

@@ -14,15 +14,30 @@ from shopflow.functions import jsonvalue as J
 from shopflow.functions.timefmt import parse_python_text
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_orders(files: DataFrame) -> DataFrame:
-    """One row per object element of each file's array, with the raw ``_order`` variant.
+    """One row per object element of each file's array: file_name, pos, the order as a
+    variant (``_order``) and as it was written (``_text``).
 
-    Columns: file_name, pos, _order.
+    Each element is parsed into a variant of its own, so only single orders, not files, are
+    bound by the size limit of variants. A marker is put in place of the closing bracket
+    and has to come back as the last element; otherwise the file isn't exactly one array.
     """
-    parsed = J.with_parsed(files, F.col("content"), "_log")
-    exploded = parsed.select("file_name", F.posexplode(J.as_array(F.col("_log"))).alias("pos", "_order"))
-    return exploded.where(J.is_object(F.col("_order"))).select(
-        "file_name", F.col("pos").cast("int").alias("pos"), "_order")
+    content = F.trim("content", F.lit(" \t\r\n"))
+    marker = J.end_marker(F.col("content"))
+    inner = F.expr("substring(_content, 1, length(_content) - 1)")
+    marked = F.concat(inner, F.lit(',"'), F.col("_marker"), F.lit('"]'))
+    array = files.withColumns({"_content": content, "_marker": marker}).where(
+        F.col("_content").startswith("[") & F.col("_content").endswith("]"))
+    parsed = array.select("file_name", "_marker", F.from_json(marked, "array<variant>", _STRICT).alias("_values"),
+                          F.from_json(marked, "array<string>", _STRICT).alias("_texts"))
+    whole = parsed.where(F.try_variant_get(F.try_element_at("_values", F.lit(-1)), "$", "string") == F.col("_marker"))
+    exploded = whole.select("file_name", F.posexplode(F.arrays_zip("_values", "_texts")).alias("pos", "_both"))
+    orders = exploded.select("file_name", F.col("pos").cast("int").alias("pos"), F.col("_both._values").alias("_order"),
+                             F.col("_both._texts").alias("_text"))
+    return orders.where(J.is_object(F.col("_order")))
 
 
 ORDER_MEMBERS = {"_m_user": "user", "_m_product": "product", "_m_price": "price",
@@ -30,7 +45,7 @@ ORDER_MEMBERS = {"_m_user": "user", "_m_product": "product", "_m_price": "price"
 
 
 def with_order_fields(orders: DataFrame, source: str = "_order") -> DataFrame:
-    """Add the typed order-log columns of the order variants in ``source``:
+    """Add the typed order-log columns of the orders in ``source`` and ``_text``:
     kind, user, product, price, total_products, total_price, timestamp, and
     ``_items`` (the products array as ``array<variant>``)."""
     staged = J.with_members(orders, source, ORDER_MEMBERS)
@@ -39,7 +54,7 @@ def with_order_fields(orders: DataFrame, source: str = "_order") -> DataFrame:
     staged = staged.select(
         "*",
         F.when(bulk, "bulk").otherwise("single").alias("kind"),
-        J.as_text(F.col("_m_user")).alias("user"),
+        J.as_text(F.col("_m_user"), J.member_text(F.col("_text"), "user")).alias("user"),
         J.as_string_only(F.col("_m_product")).alias("product"),
         J.as_integer(F.col("_m_price")).alias("price"),
         F.when(bulk & F.col("_items").isNotNull(), F.size("_items")).cast("bigint").alias("total_products"),

@@ -24,7 +24,7 @@ def spark():
 
     session = (SparkSession.builder.master("local[4]").appName("shopflow-tests")
                .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.shuffle.partitions", "8").config("spark.driver.memory", "4g")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shopflow-tests-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")

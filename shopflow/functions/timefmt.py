@@ -60,4 +60,14 @@ def truncate(ts: Column, seconds: int) -> Column:
     computed on the zone-less value, so no session time zone is involved."""
     step = seconds * 1_000_000
     us = epoch_micros(ts)
-    return F.timestamp_add("MICROSECOND", us - F.pmod(us, F.lit(step)), F.expr(_EPOCH))
+    return from_epoch_micros(us - F.pmod(us, F.lit(step)))
+
+
+def from_epoch_micros(us: Column) -> Column:
+    """Inverse of ``epoch_micros``."""
+    return F.timestamp_add("MICROSECOND", us, F.expr(_EPOCH))
+
+
+def monday(ts: Column) -> Column:
+    """The Monday of the calendar week of ``ts``."""
+    return F.date_sub(F.next_day(F.to_date(ts), "MON"), 7)

@@ -6,7 +6,7 @@ treated as UTC, so a rerun gives the same tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import jsonvalue as J
@@ -132,6 +132,27 @@ def token_usage_summary(requests: DataFrame, key: str) -> DataFrame:
     )
 
 
+def token_reuse_across_users(requests: DataFrame, hosts: DataFrame, key: str) -> DataFrame:
+    """Genuine tokens, expired or not, that at least two client hosts presented, and since when.
+
+    Requests are first counted per token and host; only the few tokens with several
+    hosts are then verified.
+    """
+    presented = once_per_request(requests.select("request_id", "ts", "authorization")).select(
+        "request_id", "ts", bearer_token(F.col("authorization")).alias("token")).where(F.col("token").isNotNull())
+    known = once_per_request(hosts.where(F.col("client_host").isNotNull()))
+    per_host = presented.join(known, "request_id").groupBy("token", "client_host").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    arrival = F.row_number().over(Window.partitionBy("token").orderBy("_first", "client_host"))
+    shared = per_host.withColumn("_arrival", arrival).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n_hosts"), F.sum("_n").alias("n_requests"),
+        F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"),
+        F.min(F.when(F.col("_arrival") == 2, F.col("_first"))).alias("shared_since")).where(F.col("n_hosts") >= 2)
+    checked = tokens.add_checks(shared, "token", "first_seen", key, prefix="tok_")
+    return checked.where(F.col("tok_well_formed") & F.col("tok_alg_ok") & F.col("tok_signature_ok")).select(
+        "token", F.col("tok_user").alias("user"), "n_hosts", "n_requests", "first_seen", "last_seen", "shared_since")
+
+
 def forged_token_report(requests: DataFrame, key: str) -> DataFrame:
     """Users named in tokens with a bad signature or algorithm."""
     checked = checked_once(requests, key, ["request_id", "ts", "token", "tok_reason", "tok_user"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import urls
-from shopflow.functions.timefmt import epoch_micros, local_day, python_text, truncate
+from shopflow.functions.timefmt import epoch_micros, from_epoch_micros, local_day, python_text, truncate
 from shopflow.operators.auth import with_token_checks
 from shopflow.operators.common import once_per_request, top_n
 
@@ -188,6 +188,42 @@ def user_activity_daily(requests: DataFrame, key: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_requests"), F.countDistinct("path").alias("n_paths"))
 
 
+def kiosk_traffic_profile(requests: DataFrame, key: str, user: str = "storefront_kiosk") -> DataFrame:
+    """Per hour with authenticated requests: how many there were, and how many came from ``user``."""
+    of_user = F.count(F.when(F.col("user") == user, 1))
+    return valid_users(requests, key).groupBy(truncate(F.col("ts"), 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_authenticated"), of_user.alias("n_kiosk"),
+        (of_user / F.count(F.lit(1))).alias("share"))
+
+
+def service_load_forecast(requests: DataFrame, routes: DataFrame, key: str, horizon_days: int = 7) -> DataFrame:
+    """Hourly requests per service over the last ``horizon_days`` days, next to a forecast.
+
+    The forecast is the service's mean over the same hour of the week before the period,
+    or of the day where less than a week came before. Hours without requests count as 0.
+    The log is reduced to one row per service and hour before anything else is done.
+    """
+    hour_us = 3_600_000_000
+    hour = F.floor(epoch_micros(F.col("ts")) / hour_us).cast("bigint")
+    routed = with_route(verdicts_once(requests, key, ["request_id", "ts", "method", "path", "verdict"]), routes)
+    counts = routed.where(F.col("outcome") == "routed").groupBy("service", hour.alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    last_hour = F.unix_date(local_day(F.max("ts"))).cast("bigint") * 24 + 23
+    bounds = requests.agg(F.min(hour).alias("_first"), last_hour.alias("_last"))
+    bounds = bounds.withColumn("_start", F.col("_last") - (24 * horizon_days - 1)).where("_first < _start")
+    hours = bounds.select("_start", F.explode(F.sequence("_first", "_last")).alias("_hour"))
+    grid = F.broadcast(routes.select("service").distinct()).crossJoin(hours)
+    load = grid.join(counts, ["service", "_hour"], "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
+    earlier = F.when(F.col("_hour") < F.col("_start"), F.col("_n"))
+
+    def mean_over(*same: F.Column) -> F.Column:
+        return F.avg(earlier).over(Window.partitionBy("service", *same))
+
+    expected = F.coalesce(mean_over(F.pmod("_hour", F.lit(168))), mean_over(F.pmod("_hour", F.lit(24))), mean_over())
+    return load.withColumn("forecast", expected).where("_hour >= _start").select(
+        "service", from_epoch_micros(F.col("_hour") * hour_us).alias("hour"), F.col("_n").alias("n_requests"), "forecast")
+
+
 def top_users_by_requests(requests: DataFrame, key: str, n: int = 20) -> DataFrame:
     """The ``n`` users with most valid-token requests; share of all distinct requests."""
     total = once_per_request(requests.select("request_id")).agg(F.count(F.lit(1)).alias("_total"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import jsonvalue as J
-from shopflow.functions.timefmt import local_day
+from shopflow.functions.timefmt import local_day, parse_python_text
 from shopflow.operators.common import top_n
 from shopflow.sources.order_log import order_log_read, parse_orders, with_order_fields
 
@@ -29,14 +29,45 @@ def order_lines_flatten(files: DataFrame) -> DataFrame:
         "timestamp")
 
 
+def _runs(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """Merge neighbours of equal price within each group, in the order of ``_at``."""
+    order = Window.partitionBy(*groups).orderBy("_at")
+    changed = F.lag("_n").over(order).isNull() | ~F.lag("price").over(order).eqNullSafe(F.col("price"))
+    numbered = rows.withColumn("_changed", changed.cast("int")).withColumn("version", F.sum("_changed").over(
+        order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    return numbered.groupBy(*groups, "version").agg(
+        F.max("price").alias("price"), F.min("_at").alias("_at"), F.sum("_n").alias("_n"))
+
+
+def catalog_price_history(files: DataFrame) -> DataFrame:
+    """Each product's prices over time, as the catalogs embedded in bulk orders show them.
+
+    Prices are merged within each day first, so that the history of a product seen in every
+    order is put together from a few rows a day.
+    """
+    lines = order_lines_flatten(files).where((F.col("kind") == "bulk") & F.col("product_id").isNotNull())
+    seen = lines.withColumn("ts", parse_python_text(F.col("timestamp"))).where(F.col("ts").isNotNull()).select(
+        "product_id", local_day(F.col("ts")).alias("_day"), "price", F.lit(1).cast("bigint").alias("_n"),
+        F.struct("ts", "file_name", "pos", "line").alias("_at"))
+    versions = _runs(_runs(seen, ["product_id", "_day"]).drop("version"), ["product_id"])
+    start = F.col("_at.ts")
+    return versions.select(
+        "product_id", "version", "price", start.alias("valid_from"),
+        F.lead(start).over(Window.partitionBy("product_id").orderBy("version")).alias("valid_to"), F.col("_n").alias("n_seen"))
+
+
+def embedded_price(items: F.Column) -> F.Column:
+    """Sum of the prices in an array of products; a missing or non-integer price counts as 0."""
+    return F.aggregate(items, F.lit(0).cast("bigint"),
+                       lambda acc, item: acc + F.coalesce(J.as_integer(J.member(item, "price")), F.lit(0).cast("bigint")))
+
+
 def bulk_total_audit(files: DataFrame) -> DataFrame:
     """Bulk orders whose stored total is null or differs from their products' prices."""
     bulk = with_order_fields(parse_orders(files)).where(F.col("kind") == "bulk")
     items = F.coalesce(F.col("_items"), F.array().cast("array<variant>"))
-    computed = F.aggregate(items, F.lit(0).cast("bigint"),
-                           lambda acc, item: acc + F.coalesce(J.as_integer(J.member(item, "price")), F.lit(0).cast("bigint")))
     audited = bulk.select("file_name", "pos", "user", F.col("total_price").alias("stored_total"),
-                          computed.alias("computed_total"))
+                          embedded_price(items).alias("computed_total"))
     bad = F.col("stored_total").isNull() | (F.col("stored_total") != F.col("computed_total"))
     return audited.where(bad).withColumn("difference", F.col("stored_total") - F.col("computed_total"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import approx as X
+from shopflow.operators import conflicts
 from shopflow.operators import gateway as G
 from shopflow.operators import identity as I
 from shopflow.plans._io import Tables
@@ -105,6 +106,22 @@ def top_users_by_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.top_users_by_requests(t.requests, t.key)
 
 
+def kiosk_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return G.kiosk_traffic_profile(t.requests, t.key)
+
+
+def service_load_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return G.service_load_forecast(t.requests, t.routes, t.key)
+
+
+def order_outcome_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return conflicts.order_outcome_conflicts(t.requests, t.routes, t.calls, t.order_requests,
+                                             t.single_order_requests, t.key)
+
+
 def unknown_path_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return G.unknown_path_probes(t.requests, t.routes, t.key)

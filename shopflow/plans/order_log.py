@@ -27,6 +27,10 @@ def order_lines_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.order_lines_flatten(Tables(spark, tables_dir).order_log_files)
 
 
+def catalog_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.catalog_price_history(Tables(spark, tables_dir).order_log_files)
+
+
 def bulk_total_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.bulk_total_audit(Tables(spark, tables_dir).order_log_files)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.operators import orders as O
+from shopflow.operators import stock
 from shopflow.operators.catalog import product_struct
 from shopflow.plans._io import Tables
 from shopflow.schemas import ORDER_LOG
@@ -98,3 +99,8 @@ def order_rejections_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def single_order_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return O.single_order_price_check(t.single_order_requests, t.products)
+
+
+def oversold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return stock.oversold_products(t.products, t.order_requests, t.single_order_requests)

@@ -48,6 +48,11 @@ CALLS = T.StructType([
     T.StructField("elapsed_ms", T.DoubleType()),
 ])
 
+REQUEST_HOSTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("client_host", T.StringType()),
+])
+
 ORDER_LOG_FILES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("modified_at", T.TimestampNTZType()),
@@ -78,6 +83,7 @@ TABLES = {
     "order_requests": BODIES,
     "single_order_requests": BODIES,
     "calls": CALLS,
+    "request_hosts": REQUEST_HOSTS,
     "order_log_files": ORDER_LOG_FILES,
     "routes": ROUTES,
     "part": PART,

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import urls
 from shopflow.functions.timefmt import local_day
+from shopflow.operators.auth import with_token_checks
 from shopflow.operators.common import once_per_request
-from shopflow.operators.gateway import _URL_PARTS, valid_users
+from shopflow.operators.gateway import _URL_PARTS
 from shopflow.operators.orders import single_order_intake
 
 # Relative standard deviation of the distinct-count sketch; 5 sigma is still
@@ -24,9 +25,11 @@ QUANTILE_ACCURACY = 10_000
 
 
 def distinct_users_daily_approx(requests: DataFrame, key: str) -> DataFrame:
-    users = valid_users(requests, key).where(F.col("user").isNotNull())
-    return users.groupBy(local_day(F.col("ts")).alias("day")).agg(
-        F.approx_count_distinct("user", DISTINCT_RSD).cast("double").alias("est_users"))
+    """Distinct users with a valid token per day. Repeated rows can't change a distinct count,
+    so the log is aggregated as it is, without a shuffle of its requests."""
+    user = F.when(F.col("tok_valid"), F.col("tok_user"))
+    return with_token_checks(requests, key).groupBy(local_day(F.col("ts")).alias("day")).agg(
+        F.approx_count_distinct(user, DISTINCT_RSD).cast("double").alias("est_users")).where("est_users > 0")
 
 
 def order_price_quantiles_approx(single_requests: DataFrame) -> DataFrame:
@@ -54,9 +57,9 @@ def heavy_hitter_paths_approx(requests: DataFrame, min_share: float = 0.01) -> D
     counts are exact, so every path at or above the threshold is reported and
     none far below it.
     """
-    reqs = once_per_request(requests.select("request_id", "url"))
-    per_path = reqs.groupBy(urls.path(F.col("url")).alias("path")).agg(F.count(F.lit(1)).alias("_n"))
-    total = reqs.agg(F.count(F.lit(1)).alias("_total"))
+    reqs = once_per_request(requests.select("request_id", urls.path(F.col("url")).alias("path")))
+    per_path = reqs.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
+    total = per_path.agg(F.sum("_n").alias("_total"))
     return (per_path.crossJoin(F.broadcast(total))
             .where(F.col("_n") >= F.col("_total") * F.lit(min_share))
             .select("path", F.col("_n").cast("double").alias("est_requests")))

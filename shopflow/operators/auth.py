@@ -184,13 +184,13 @@ def token_adoption_daily(logins: DataFrame, requests: DataFrame, key: str, ttl_s
     """Per login day: sessions issued, and how many of their tokens the gateway
     later saw (at all, and at or after expiry).
 
-    Logins are taken once per request id. The request log is first reduced to
-    one row per presented token (a hot token, such as a kiosk's, is combined
-    map-side), and only those per-token rows meet the issued sessions.
+    Logins are taken once per request id. The request log is first reduced to the latest
+    use of each token, which repeated rows can't change, and only those rows meet the
+    issued sessions.
     """
-    issued = token_sign(once_per_request(logins), key, ttl_seconds).join(
-        once_per_request(logins).select("request_id", "ts"), "request_id")
-    presented = once_per_request(requests.select("request_id", "ts", "authorization")).select(
+    claims = _claims(once_per_request(logins), ttl_seconds).where(F.col("status") == 200)
+    issued = claims.select("ts", "exp", tokens.sign(_payload(claims), key).alias("access_token"))
+    presented = requests.select(
         bearer_token(F.col("authorization")).alias("access_token"), epoch_seconds(F.col("ts")).alias("_sec"))
     per_token = presented.where(F.col("access_token").isNotNull()).groupBy("access_token").agg(
         F.max("_sec").alias("_last_sec"))

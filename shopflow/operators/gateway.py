@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import urls
 from shopflow.functions.timefmt import epoch_micros, from_epoch_micros, local_day, python_text, truncate
-from shopflow.operators.auth import with_token_checks
+from shopflow.operators.auth import checked_once, with_token_checks
 from shopflow.operators.common import once_per_request, top_n
 
 PUBLIC_PATHS = ("/api/auth/login", "/favicon.ico")
@@ -225,21 +225,26 @@ def service_load_forecast(requests: DataFrame, routes: DataFrame, key: str, hori
 
 
 def top_users_by_requests(requests: DataFrame, key: str, n: int = 20) -> DataFrame:
-    """The ``n`` users with most valid-token requests; share of all distinct requests."""
-    total = once_per_request(requests.select("request_id")).agg(F.count(F.lit(1)).alias("_total"))
-    counts = valid_users(requests, key).where(F.col("user").isNotNull()).groupBy("user").agg(
+    """The ``n`` users with most valid-token requests; share of all distinct requests.
+
+    Requests without a user are counted along, as one more group, for the total.
+    """
+    user = F.when(F.col("tok_valid"), F.col("tok_user"))
+    counts = checked_once(requests, key, ["request_id", "tok_valid", "tok_user"]).groupBy(user.alias("user")).agg(
         F.count(F.lit(1)).alias("n_requests"))
-    ranked = top_n(counts, [F.col("n_requests").desc(), F.col("user").asc()], n)
-    return ranked.crossJoin(F.broadcast(total)).select(
+    total = counts.agg(F.sum("n_requests").alias("_total"))
+    ranked = top_n(counts, [F.col("user").isNull(), F.col("n_requests").desc(), F.col("user").asc()], n)
+    return ranked.where(F.col("user").isNotNull()).crossJoin(F.broadcast(total)).select(
         F.col("rank").cast("int"), "user", "n_requests", (F.col("n_requests") / F.col("_total")).alias("share"))
 
 
 def unknown_path_probes(requests: DataFrame, routes: DataFrame, key: str) -> DataFrame:
-    reqs = verdicts_once(requests, key, ["request_id", "ts", "method", "url", "path", "verdict"])
+    hosts = requests.withColumn("host", urls.host(F.col("url")))
+    reqs = verdicts_once(hosts, key, ["request_id", "ts", "method", "host", "path", "verdict"])
     routed = with_route(reqs, routes).where(F.col("outcome") == "not_found")
     return routed.groupBy("path").agg(
         F.count(F.lit(1)).alias("n_requests"),
-        F.countDistinct(urls.host(F.col("url"))).alias("n_hosts"),
+        F.countDistinct("host").alias("n_hosts"),
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
     )
@@ -263,39 +268,30 @@ def user_sessions(requests: DataFrame, key: str, gap_seconds: int = 1800,
 
     A plain window per user would send a heavy account (a kiosk sending a
     tenth of all traffic) to one task. Instead each user's requests are cut
-    into time chunks: gaps are found inside a chunk with a window over
-    (user, chunk); the few per-chunk summaries then decide whether a chunk's
-    first request opens a session and number the sessions, and a final
-    aggregate (with map-side combining) builds each session.
+    into time chunks and split into sessions within each; these few pieces
+    are then joined where no silence lies between them.
     """
-    v = valid_users(requests, key).where(F.col("user").isNotNull())
-    us = F.col("_us")
-    gap = gap_seconds * 1_000_000
-    v = (v.withColumn("_us", epoch_micros(F.col("ts")))
-         .withColumn("_chunk", F.floor(us / F.lit(chunk_seconds * 1_000_000)).cast("bigint")))
-    in_chunk = Window.partitionBy("user", "_chunk").orderBy("_us", "request_id")
-    v = (v.withColumn("_prev", F.lag("_us").over(in_chunk))
-         .withColumn("_gap_start", (F.col("_prev").isNotNull() & ((us - F.col("_prev")) > gap)).cast("bigint"))
-         .withColumn("_inner", F.sum("_gap_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))))
-    # One summary row per (user, chunk): does its first request open a session,
-    # and how many sessions did the user start in earlier chunks?
-    chunks = v.groupBy("user", "_chunk").agg(
-        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.sum("_gap_start").alias("_n_inner"))
-    by_user = Window.partitionBy("user").orderBy("_chunk")
-    chunks = (chunks.withColumn("_prev_last", F.lag("_last").over(by_user))
-              .withColumn("_opens", (F.col("_prev_last").isNull()
-                                     | ((F.col("_first") - F.col("_prev_last")) > gap)).cast("bigint"))
-              .withColumn("_before", F.coalesce(F.sum(F.col("_opens") + F.col("_n_inner")).over(
-                  by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("bigint")))
-    tagged = v.join(chunks.select("user", "_chunk", "_opens", "_before"), ["user", "_chunk"]).withColumn(
-        "_session", F.col("_before") + F.col("_opens") + F.col("_inner"))
-    is_order = F.col("path").isin(*ORDER_PATHS)
-    return tagged.groupBy("user", "_session").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n_requests"),
-        F.count(F.when(is_order, 1)).alias("n_orders"),
-    ).drop("_session")
+    v = valid_users(requests, key).where(F.col("user").isNotNull()).withColumn("_us", epoch_micros(F.col("ts")))
+    timed = v.select("user", F.floor(F.col("_us") / (chunk_seconds * 1_000_000)).alias("_chunk"),
+                         F.col("_us").alias("_first"), F.col("_us").alias("_last"), F.lit(1).alias("_requests"),
+                         F.col("path").isin(*ORDER_PATHS).cast("int").alias("_orders"))
+    pieces = _merge_close(timed, ["user", "_chunk"], gap_seconds)
+    return _merge_close(pieces, ["user"], gap_seconds).select(
+        "user", from_epoch_micros(F.col("_first")).alias("session_start"),
+        from_epoch_micros(F.col("_last")).alias("session_end"),
+        F.col("_requests").alias("n_requests"), F.col("_orders").alias("n_orders"))
+
+
+def _merge_close(spans: DataFrame, groups: list[str], gap_seconds: int) -> DataFrame:
+    """Join spans of time of each group that follow each other within ``gap_seconds``."""
+    order = Window.partitionBy(*groups).orderBy("_first", "_last")
+    before = F.lag("_last").over(order)
+    opens = before.isNull() | (F.col("_first") - before > gap_seconds * 1_000_000)
+    numbered = spans.withColumn("_opens", opens.cast("int")).withColumn(
+        "_session", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*groups, "_session").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.sum("_requests").alias("_requests"), F.sum("_orders").alias("_orders")).drop("_session")
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names) stating

@@ -139,19 +139,18 @@ def order_rejections_daily(bulk_requests: DataFrame, single_requests: DataFrame)
 def single_order_price_check(single_requests: DataFrame, products: DataFrame) -> DataFrame:
     """Accepted single orders naming an unknown product or a price no match has.
 
-    Names may repeat in the catalog, so the catalog is first reduced to one
-    row per name holding its match count and its set of prices.
+    Names may repeat in the catalog, so orders meet one row per name, with its number of
+    products, and one per name and price.
     """
     orders = single_order_intake(once_per_request(single_requests)).where(F.col("status") == 200)
     by_name = products.where(F.col("name").isNotNull()).groupBy("name").agg(
-        F.count(F.lit(1)).alias("n_matches"),
-        F.collect_set("price").alias("_prices"),
-    )
-    joined = orders.join(by_name, orders["product"] == by_name["name"], "left")
+        F.count(F.lit(1)).alias("n_matches")).withColumnRenamed("name", "product")
+    priced = products.select(F.col("name").alias("product"), "price").distinct().withColumn("_known", F.lit(True))
+    joined = orders.join(by_name, "product", "left").join(priced, ["product", "price"], "left")
     n = F.coalesce(F.col("n_matches"), F.lit(0)).cast("bigint")
     reason = (F.when(n == 0, "unknown_product")
               .when(F.col("price").isNull(), "no_price")
-              .when(~F.array_contains(F.col("_prices"), F.col("price")), "price_mismatch"))
+              .when(F.col("_known").isNull(), "price_mismatch"))
     return (joined.select("request_id", "product", "price", reason.alias("reason"), n.alias("n_matches"))
             .where(F.col("reason").isNotNull()))
 

@@ -17,10 +17,11 @@ def append_to_order_log(rows: DataFrame, log_dir: str) -> None:
     """Append order-log rows under the declared schema, in one folder per order day.
 
     Existing files are never touched; readers filtering on ``day`` only open
-    the folders they need.
+    the folders they need. Rows are regrouped by day first, so that each folder
+    gets a few large files.
     """
     typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ORDER_LOG.fields])
-    typed.withColumn("day", F.to_date("ts")).write.mode("append").partitionBy("day").parquet(log_dir)
+    typed.withColumn("day", F.to_date("ts")).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(log_dir)
 
 
 def read_order_log(spark: SparkSession, log_dir: str) -> DataFrame:

@@ -148,8 +148,10 @@ def token_reuse_across_users(requests: DataFrame, hosts: DataFrame, key: str) ->
         F.count(F.lit(1)).alias("n_hosts"), F.sum("_n").alias("n_requests"),
         F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"),
         F.min(F.when(F.col("_arrival") == 2, F.col("_first"))).alias("shared_since")).where(F.col("n_hosts") >= 2)
-    checked = tokens.add_checks(shared, "token", "first_seen", key, prefix="tok_")
-    return checked.where(F.col("tok_well_formed") & F.col("tok_alg_ok") & F.col("tok_signature_ok")).select(
+    checked = tokens.add_checks(shared, "token", "first_seen", key, prefix="tok_").select(
+        *shared.columns, "tok_user", "tok_well_formed", "tok_alg_ok", "tok_signature_ok")
+    # Tokens are unique already; the de-dup keeps the filter from copying the checks.
+    return once_per_request(checked, "token").where(F.col("tok_well_formed") & F.col("tok_alg_ok") & F.col("tok_signature_ok")).select(
         "token", F.col("tok_user").alias("user"), "n_hosts", "n_requests", "first_seen", "last_seen", "shared_since")
 
 

@@ -30,18 +30,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     found = _unused(docs, "found")
     model = language_id.fit(docs)
     known = docs.withColumn(found, language_id.language(spark, model, F.col("text")))
-    return known.where(F.col(found)["lang"] != language_id.UNKNOWN).drop(found)
+    return known.where(~F.col(found)["lang"].eqNullSafe(language_id.UNKNOWN)).drop(found)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group.
-
-    Rows that repeat this doc_id count as copies, so one of them stays.
-    """
-    groups = near_duplicates.near_duplicate_groups(docs)
-    first = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    same = docs["doc_id"].eqNullSafe(first["doc_id"])
-    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest doc_id of each near-duplicate group."""
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -152,7 +152,7 @@ class LanguageModel:
             self.scores = np.concatenate([self.scores, np.add.reduceat(self.weights[found], starts, axis=0)])
         return self.scores[np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))]
 
-    def predict(self, texts: Iterable[str | None]) -> tuple[list[str], list[float]]:
+    def predict(self, texts: Iterable[str | None]) -> tuple[list[str | None], list[float]]:
         """Language and its mean word probability for each text."""
         labels, scores = [], []
         waiting: list[list[bytes]] = []
@@ -161,19 +161,20 @@ class LanguageModel:
             lengths = np.array([len(w) for w in waiting])
             full = np.flatnonzero(lengths)
             mean = np.zeros((len(waiting), len(self.languages)))
-            if len(full):
+            if len(full) and self.languages:
                 found = word_probabilities(self.word_scores(list(itertools.chain.from_iterable(waiting))),
                                            lengths[full], self.transition)
                 sums = np.add.reduceat(found, np.cumsum(lengths[full]) - lengths[full], axis=0)
                 mean[full] = sums / lengths[full][:, None]
             for row, n in zip(mean, lengths):
-                labels.append(self.languages[int(row.argmax())] if n else UNKNOWN)
-                scores.append(float(min(row.max(), 1.0)) if n else 0.0)
+                known = n > 0 and len(row) > 0
+                labels.append(self.languages[int(row.argmax())] if known else None if n else UNKNOWN)
+                scores.append(float(min(row.max(), 1.0)) if known else 0.0)
             waiting.clear()
 
         held = 0
         for text in texts:
-            own = letter_words(text) if text and self.languages else []
+            own = letter_words(text)
             waiting.append(own if own and any(map(str.isalpha, text)) else [])
             held += len(waiting[-1])
             if held > BATCH_WORDS:
@@ -259,7 +260,11 @@ def fit(labelled: DataFrame, documents: int = TRAINED_DOCUMENTS) -> LanguageMode
 
 
 def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """Struct of lang and score (0 to 1) for each text; UNKNOWN with 0 if it has no letter."""
+    """Struct of lang and score (0 to 1) for each text.
+
+    A text without a letter is UNKNOWN with score 0. A model that was trained on no text
+    gives null with score 0 for all others.
+    """
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")

@@ -164,21 +164,42 @@ def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return trees.select("prints").mapInPandas(search, "a long, b long")
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """doc_id, print (signed 64 bits) and component_id of every row of ``docs``.
+    """doc_id, text_hash, print (signed 64 bits), first_print and component_id of every row of ``docs``.
 
     A component is what links of at most ``radius`` differing bits reach; its id is its
-    smallest doc_id. Texts without words have print 0 and link like any other. A null
-    doc_id gets its group's id, and null where no row of the group has one.
+    smallest doc_id, and ``first_print`` its smallest print, which no other component has.
+    Texts without words have print 0 and link like any other. A null doc_id gets its group's
+    id, and null where no row of the group has one.
     """
     shared_dir(docs.sparkSession)
-    rows = docs.select("doc_id", fingerprint(F.col("text"), size).alias("print")).checkpoint()
+    rows = docs.select("doc_id", _text_hash().alias("text_hash"), fingerprint(F.col("text"), size).alias("print")).checkpoint()
     firsts = rows.groupBy("print").agg(F.min("doc_id").alias("first"))
     found = links(firsts.select("print"), radius)
     components = connected_components(found, "a", "b")  # node, component
     joined = firsts.join(components.withColumnRenamed("node", "print"), "print")
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    linked_prints = joined.join(smallest, "component").select("print", "component_id")
+    linked_prints = joined.join(smallest, "component").select("print", "component", "component_id")
     groups = firsts.join(linked_prints, "print", "left").select(
-        "print", F.coalesce("component_id", "first").alias("component_id"))
-    return rows.join(groups, "print").select("doc_id", "print", "component_id")
+        "print", F.coalesce("component", "print").alias("first_print"), F.coalesce("component_id", "first").alias("component_id"))
+    return rows.join(groups, "print").select("doc_id", "text_hash", "print", "first_print", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the smallest doc_id.
+
+    Rows that share a doc_id, or have none, are told apart by their texts. A row without
+    doc_id stays only if its whole group has none.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    firsts = near_duplicate_groups(docs, size, radius).groupBy("first_print").agg(F.min(order).alias("first")).select("first.*")
+    own_hash = "text_hash"
+    while own_hash in {c.lower() for c in docs.columns}:
+        own_hash += "_"
+    docs = docs.withColumn(own_hash, _text_hash())
+    same = docs["doc_id"].eqNullSafe(firsts["doc_id"]) & (docs[own_hash] == firsts["text_hash"])
+    return docs.join(firsts, same, "left_semi").dropDuplicates(["doc_id", own_hash]).drop(own_hash)

@@ -26,6 +26,11 @@ def test_each_stage_does_its_part(spark, sf001):
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").count() == 0
 
 
+def test_a_corpus_without_labels_stays(spark, sf001):
+    docs = spark.createDataFrame([(1, "One text", None, None, None, None), (2, "12 !!", None, None, None, None)], SCHEMA)
+    assert [r["doc_id"] for r in pipeline.identify_language(spark, docs, sf001).collect()] == [1]
+
+
 def test_empty_and_whole_tables(spark, sf001):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in pipeline.STAGES:

@@ -45,4 +45,5 @@ def test_odd_texts(spark, odd_docs, no_docs):
         has_letter = any(map(str.isalpha, r["text"] or ""))
         assert (r["own"]["lang"] in ("en", "de")) == has_letter and 0 <= r["own"]["score"] <= 1
     nobody = li.fit(no_docs)
-    assert {r["own"]["lang"] for r in odd_docs.select(li.language(spark, nobody, F.col("text")).alias("own")).collect()} == {"und"}
+    for r in odd_docs.select("text", li.language(spark, nobody, F.col("text")).alias("own")).collect():
+        assert r["own"]["lang"] == (None if any(map(str.isalpha, r["text"] or "")) else "und")

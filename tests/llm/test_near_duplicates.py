@@ -45,6 +45,21 @@ def test_odd_texts(odd_docs, no_docs):
     assert nd.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, odd_docs, no_docs):
+    words = [[f"{topic}{i}" for i in range(60)] for topic in "abcd"]
+    texts = [" ".join(w) for w in words]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0].upper()), (1, texts[1]), (None, texts[1]),
+            (None, texts[2]), (None, texts[2]), (None, texts[3]), (7, None), (6, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, text_hash string")
+    left = nd.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    want = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (6, "")]
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in left.collect()))) == sorted(map(str, want))
+    groups = nd.near_duplicate_groups(odd_docs).select("first_print").distinct().count()
+    assert nd.without_near_duplicates(odd_docs).count() == groups
+    assert nd.without_near_duplicates(no_docs).count() == 0
+
+
 @pytest.mark.parametrize("tree_size", [nd.TREE_SIZE, 20])
 def test_links_of_close_fingerprints(spark, monkeypatch, tree_size):
     monkeypatch.setattr(nd, "TREE_SIZE", tree_size)

@@ -30,7 +30,7 @@ SEQUENCE_WORDS, RUN_WORDS = 64, (4, 40)
 # words between which forward and backward messages are computed in one sweep
 CHUNK_WORDS = 64
 # words labelled together, and distinct words whose scores each Python worker keeps
-BATCH_WORDS, CACHE_WORDS = 400_000, 400_000
+BATCH_WORDS, CACHE_WORDS = 100_000, 150_000
 
 _LETTERS = bytes(32 if c < 97 or 122 < c < 128 else c for c in range(256))
 
@@ -176,7 +176,7 @@ class LanguageModel:
         for text in texts:
             own = letter_words(text)
             waiting.append(own if own and any(map(str.isalpha, text)) else [])
-            held += len(waiting[-1])
+            held += max(len(waiting[-1]), CHUNK_WORDS)  # short texts take a whole chunk
             if held > BATCH_WORDS:
                 flush()
                 held = 0

@@ -32,7 +32,7 @@ SEPARATOR_ID = 1
 # remainders packed together in one task
 BLOCK_DOCUMENTS = 10_000
 # encoded words that each Python worker keeps at least
-CACHE_WORDS = 300_000
+CACHE_WORDS = 150_000
 # sequences that one document of an underfull sequence is tried against
 TRIED_SEQUENCES = 32
 

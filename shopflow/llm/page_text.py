@@ -19,16 +19,19 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|$)"
     r"|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.IGNORECASE | re.DOTALL)
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section select summary table tbody
 td tfoot th thead tr ul""".split())
 NEVER_KEPT = frozenset("aside button dialog fieldset footer form head header menu nav select".split())
-# words of class, id and role that mark what isn't part of an article
-NOISE = re.compile(r"""(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|
-cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|
-related|replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])""".replace("\n", ""))
+# Words of class, id and role that name what isn't part of an article. The whole word must do so, if only with a place,
+# a kind of box or a number added (site-footer, comment-list, ad-2): has-sidebar and no-comments describe other content.
+_NAMES = """(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|
+header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo[a-z]*|related|replies|search|share|
+sharing|sidebar|signup|social|sponsor[a-z]*|subscribe|toolbar|widgets?)""".replace("\n", "")
+NOISE = re.compile(rf"(?:(?:site|top|bottom|main|primary|secondary)[-_]+)?{_NAMES}(?:[-_]*\d[\dx]*+|[-_]+(?:{_NAMES}|area|bar|block|box|"
+                   r"buttons?|container|inner|links|list|posts|section|wrap|wrapper))*")
 # a container is no noise for its class alone if it holds the whole page
 WHOLE = frozenset(("html", "body", "main", "article"))
 SEMANTIC_BONUS = {"article": 25.0, "main": 15.0}
@@ -60,7 +63,9 @@ def _is_noise(tag: str, attributes: str) -> bool:
         return False
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
-        if name == "hidden" or (value == "true" if name == "aria-hidden" else bool(NOISE.search(value))):
+        if name == "hidden" or name == "aria-hidden" and value.strip() == "true":
+            return True
+        if name in ("class", "id", "role") and any(map(NOISE.fullmatch, value.split())):
             return True
     return False
 

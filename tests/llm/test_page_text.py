@@ -20,6 +20,16 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("attributes, kept", [
+    ('style="overflow:hidden"', True), ("data-hidden=false", True), ("title='the hidden id=menu'", True), ('aria-hidden="false"', True),
+    ('class="page has-sidebar"', True), ("class='with-ads no-comments'", True), ("id=content-sidebar-wrap", True),
+    ("hidden", False), ("data-x='1'hidden=''", False), ('aria-hidden = "true"', False), ('class="wide sidebar"', False),
+    ("CLASS=Site-Footer", False), ("class='ad-300x250'", False), ("id=comment-12", False), ("role=navigation", False),
+])
+def test_only_whole_names_mark_a_wrapper_as_noise(attributes, kept):
+    assert main_text(f"<body><div {attributes}><p>{WORDS}</p></div></body>") == (WORDS if kept else "")
+
+
 def test_pages_keep_all_of_their_article(spark, sf001):
     import re
     from html import unescape

@@ -2,8 +2,9 @@
 
 Each paragraph earns points for its length and commas and passes them to the containers
 around it, less with each level. A container's points are discounted by the share of its
-text that lies in links. The best container is the article; siblings that score well too
-are kept with it. Menus, headers, footers, adverts, forms, notices and reader comments are
+text that lies in links. The best container, or the article element around it, is the core
+of the article. All other text on the page is kept with it, however short, except parts that
+are mostly links. Menus, headers, footers, adverts, forms, notices and reader comments are
 never counted or kept.
 """
 
@@ -35,7 +36,9 @@ NOISE = re.compile(rf"(?:(?:site|top|bottom|main|primary|secondary)[-_]+)?{_NAME
 # a container is no noise for its class alone if it holds the whole page
 WHOLE = frozenset(("html", "body", "main", "article"))
 SEMANTIC_BONUS = {"article": 25.0, "main": 15.0}
-SIBLING_SHARE = 0.2
+# parts beside the best container with a larger share of linked text are lists of links
+LINKED_SHARE = 0.5
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 
 class Node:
@@ -49,11 +52,12 @@ class Node:
     def points(self) -> float:
         return self.score * (1 - self.linked / self.chars) if self.chars else 0.0
 
-    def within(self, others: set[Node]) -> bool:
-        node: Node | None = self
-        while node and node not in others:
-            node = node.parent
-        return node is not None
+    def around(self) -> list[Node]:
+        """This node and all that hold it, innermost first."""
+        nodes: list[Node] = [self]
+        while nodes[-1].parent:
+            nodes.append(nodes[-1].parent)
+        return nodes
 
 
 def _is_noise(tag: str, attributes: str) -> bool:
@@ -119,7 +123,7 @@ def main_text(html: str | None) -> str:
     containers: set[Node] = set()
     for node, text, linked in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= 25 else 0.0
-        leaf = node.tag in ("p", "pre", "blockquote", "td", "li", "dd") or node.tag[:1] == "h" and node.tag[1:].isdigit()
+        leaf = node.tag in ("p", "pre", "blockquote", "td", "li", "dd") or node.tag in HEADINGS
         up, level = (node.parent or node) if leaf else node, 1
         if leaf:
             node.chars += len(text)
@@ -132,10 +136,20 @@ def main_text(html: str | None) -> str:
             containers.add(up)
             up, level = up.parent, level + 1
     best = max(containers, key=lambda n: (n.points(), n.depth))
-    least = SIBLING_SHARE * best.points()
-    kept = {best} | {n for n in {b[0] for b in blocks} | containers if n.parent is best.parent and n.parent
-                     and n.points() >= max(least, 1.0)}
-    return " ".join(text for node, text, _ in blocks if node.within(kept))
+    around = best.around()
+    best = next((n for n in reversed(around) if n.tag == "article"), best)
+    outer = set(around[around.index(best) + 1:])
+
+    def belongs(node: Node, text: str, linked: int) -> bool:
+        part = None  # the largest part of the page that holds the block but not the best container
+        while node is not best and node not in outer:
+            part, node = node, node.parent
+        if node is best or part and part.tag in HEADINGS:
+            return True
+        linked, chars = (part.linked, part.chars) if part else (linked, len(text))
+        return linked <= LINKED_SHARE * chars
+
+    return " ".join(block[1] for block in blocks if belongs(*block))
 
 
 def article_text(html: Column) -> Column:

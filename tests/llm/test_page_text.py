@@ -30,6 +30,16 @@ def test_only_whole_names_mark_a_wrapper_as_noise(attributes, kept):
     assert main_text(f"<body><div {attributes}><p>{WORDS}</p></div></body>") == (WORDS if kept else "")
 
 
+@pytest.mark.parametrize("paragraphs", [1, 60])
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_long_nested_articles_keep_their_short_parts(outer, paragraphs):
+    body = f"<p>{WORDS}</p>" * paragraphs
+    links = f"<ul><li><a href=1>{WORDS}</a><li><a href=2>{WORDS}</a></ul>"
+    page = (f"<body>{links}<{outer}><h1><a href=x>Title</a></h1><p>Short lead.</p><div><div>{body}</div><h2>More</h2>"
+            f"<section><p>A short section.</p></section></div>The end.</{outer}>{links}<footer>{WORDS}</footer></body>")
+    assert main_text(page) == " ".join(["Title Short lead.", *[WORDS] * paragraphs, "More A short section. The end."])
+
+
 def test_pages_keep_all_of_their_article(spark, sf001):
     import re
     from html import unescape

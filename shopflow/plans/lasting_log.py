@@ -53,6 +53,13 @@ def import_files(files: DataFrame, log_dir: str) -> None:
     _enter(spark, log_dir, None, out, None)
 
 
+def _week_rows(bulk_requests: DataFrame, single_requests: DataFrame, catalog: DataFrame, week: datetime.date) -> DataFrame:
+    """Log rows of the accepted orders of the week that starts on ``week``."""
+    first, end = (F.lit(str(d)).cast("timestamp_ntz") for d in (week, week + datetime.timedelta(days=7)))
+    bulk, single = (r.where((F.col("ts") >= first) & (F.col("ts") < end)) for r in (bulk_requests, single_requests))
+    return O.order_log_rows(O.bulk_order_create(bulk, catalog), O.single_order_intake(single)).drop("snapshot")
+
+
 def append_week(bulk_requests: DataFrame, single_requests: DataFrame, products: DataFrame, week: datetime.date,
                 log_dir: str) -> None:
     """Append the accepted orders of the week that starts on ``week``; nothing if there are none."""
@@ -60,15 +67,26 @@ def append_week(bulk_requests: DataFrame, single_requests: DataFrame, products:
     name = f"{week}-{uuid.uuid4().hex[:12]}"
     orders, catalog = f"{log_dir}/orders/{name}", f"{log_dir}/catalogs/{name}"
     store_catalog_snapshot(products, catalog)
-    kept = spark.read.schema(PRODUCTS).parquet(catalog)
-    first, end = (F.lit(str(d)).cast("timestamp_ntz") for d in (week, week + datetime.timedelta(days=7)))
-    bulk, single = (r.where((F.col("ts") >= first) & (F.col("ts") < end)) for r in (bulk_requests, single_requests))
-    rows = O.order_log_rows(O.bulk_order_create(bulk, kept), O.single_order_intake(single))
-    rows.drop("snapshot").write.parquet(orders)
+    _week_rows(bulk_requests, single_requests, spark.read.schema(PRODUCTS).parquet(catalog), week).write.parquet(orders)
     if not spark.read.schema(ORDER_LOG).parquet(orders).isEmpty():
         _enter(spark, log_dir, week, orders, catalog)
 
 
+def append_late_orders(bulk_requests: DataFrame, single_requests: DataFrame, week: datetime.date, entered: list,
+                       log_dir: str) -> None:
+    """Append the week's orders that its ``entered`` runs lack, priced from the catalog they kept."""
+    spark = bulk_requests.sparkSession
+    catalog = entered[0]["catalog"]
+    rows = _week_rows(bulk_requests, single_requests, spark.read.schema(PRODUCTS).parquet(catalog), week)
+    stored = spark.read.schema(ORDER_LOG).parquet(*(r["orders"] for r in entered)).select(*rows.columns)
+    late = rows.exceptAll(stored).persist()  # of repeated orders, as many as are new
+    if not late.isEmpty():
+        orders = f"{log_dir}/orders/{week}-{uuid.uuid4().hex[:12]}"
+        late.write.parquet(orders)
+        _enter(spark, log_dir, week, orders, catalog)
+    late.unpersist()
+
+
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """Every order of the log with the size and price of the catalog that a bulk order leads to."""
     columns = ["run", *(c.split()[0] for c in ORDERS.split(", "))]
@@ -86,16 +104,21 @@ def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
 def order_log_lasting(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """Bring the log up to date, week by week, and return it as stored.
 
-    Called again with the same ``log_dir``, it appends only weeks that the log lacks; a week
-    should be over when it is taken in.
+    Called again with the same ``log_dir``, it appends only orders that the log lacks. Those of
+    a week that was taken in before join that week's run and its catalog.
     """
     t = Tables(spark, tables_dir)
     log_dir = log_dir or t.out("lasting_order_log")
-    done = {r["run"] for r in runs(spark, log_dir)}
+    done: dict[datetime.date | None, list] = {}
+    for r in runs(spark, log_dir):
+        done.setdefault(r["run"], []).append(r)
     if None not in done:
         import_files(t.order_log_files, log_dir)
     times = t.order_requests.select("ts").unionByName(t.single_order_requests.select("ts"))
     weeks = times.select(monday(F.col("ts")).alias("week")).where(F.col("week").isNotNull()).distinct().collect()
-    for week in sorted({r["week"] for r in weeks} - done):
-        append_week(t.order_requests, t.single_order_requests, t.products, week, log_dir)
+    for week in sorted(r["week"] for r in weeks):
+        if week in done:
+            append_late_orders(t.order_requests, t.single_order_requests, week, done[week], log_dir)
+        else:
+            append_week(t.order_requests, t.single_order_requests, t.products, week, log_dir)
     return read_log(spark, log_dir)

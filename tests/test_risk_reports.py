@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from shopflow.plans import auth, gateway, lasting_log, order_log, orders
+from shopflow.schemas import TABLES
 from shopflow.sources.tables import read_table
 
 import python_model as R
@@ -189,3 +190,31 @@ def test_lasting_log_continues(spark, shop, tmp_path):
         if status == 200:
             want[monday(r.ts), r.request_id, None, None, "single", user, product, price, None, None, r.ts, None, None] += 1
     assert stored == want
+
+
+def test_lasting_log_takes_in_late_orders_of_a_week(spark, tmp_path):
+    folder, log = str(tmp_path / "tables"), str(tmp_path / "log")
+
+    def grow(table, *added):
+        spark.createDataFrame(added, TABLES[table]).write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+    def stored():
+        found = lasting_log.order_log_lasting(spark, folder, log)
+        return rows(found.select("run", "request_id", "kind", "user", "catalog_products", "catalog_price"))
+
+    # made-up orders of one week
+    monday, bulk, single = dt.date(2026, 3, 2), '{"user": "ann"}', '{"user": "bob", "product": "pen", "price": 2}'
+    at = lambda day: dt.datetime(2026, 3, day, 9)
+    grow("order_log_files")
+    grow("products", (1, "pen", 2, None, None, None, None, None))
+    grow("order_requests", (1, at(2), bulk), (1, at(2), bulk))
+    grow("single_order_requests", (2, at(2), single))
+    want = Counter({(monday, 1, "bulk", "ann", 1, 2): 2, (monday, 2, "single", "bob", None, None): 1})
+    assert stored() == want
+    grow("products", (2, "ink", 5, None, None, None, None, None))
+    grow("order_requests", (3, at(5), bulk), (4, at(9), bulk))
+    grow("single_order_requests", (5, at(8), single), (6, at(6), "{}"))
+    want += Counter([(monday, 3, "bulk", "ann", 1, 2), (monday, 5, "single", "bob", None, None),
+                     (dt.date(2026, 3, 9), 4, "bulk", "ann", 2, 7)])
+    assert stored() == want
+    assert stored() == want

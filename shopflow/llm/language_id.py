@@ -17,12 +17,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopflow.llm.text import encode
 
 UNKNOWN = "und"
 FEATURES = 1 << 18
-# documents per language that the model is trained on, about
+# different texts per language that the model is trained on, at most
 TRAINED_DOCUMENTS = 60
 TRAINING_STEPS = 30
 # words of a training sequence; runs of one language within it
@@ -245,18 +246,17 @@ def train(rows: Sequence[tuple[str | None, str]], seed: int = 5) -> LanguageMode
 
 
 def fit(labelled: DataFrame, documents: int = TRAINED_DOCUMENTS) -> LanguageModel:
-    """Train on about ``documents`` whole texts of each language of ``labelled`` (text, lang).
+    """Train on ``documents`` different whole texts of each language of ``labelled`` (text, lang).
 
-    The sample is drawn by a hash of the text, so it is the same in every run. Rows with a
-    null text or language are not used.
+    They are those with the smallest hashes, so the sample is the same in every run, and copies
+    of a text neither take others' places nor add to it. Languages with fewer texts give all.
+    Rows with a null text or language are not used.
     """
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not sizes:
-        return train([])
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, documents / n)))[F.col("lang")]
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) < share
-    return train([(r["text"], r["lang"]) for r in rows.where(drawn).collect()])
+    rows = labelled.select("text", "lang").where("text is not null and lang is not null").withColumn("hash", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    drawn = rows.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= documents).drop("place")
+    sample = rows.join(F.broadcast(drawn), ["lang", "hash"], "left_semi").groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    return train([(r["text"], r["lang"]) for r in sample.collect()])
 
 
 def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:

@@ -47,3 +47,13 @@ def test_odd_texts(spark, odd_docs, no_docs):
     nobody = li.fit(no_docs)
     for r in odd_docs.select("text", li.language(spark, nobody, F.col("text")).alias("own")).collect():
         assert r["own"]["lang"] == (None if any(map(str.isalpha, r["text"] or "")) else "und")
+
+
+def test_copies_of_a_text_do_not_change_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(li, "train", lambda rows: sorted(rows))
+    texts = [(f"the house {i}", "en") for i in range(300)] + [(f"das haus {i}", "de") for i in range(5)]
+    plain = li.fit(spark.createDataFrame(texts, "text string, lang string"), 20)
+    assert [sum(lang == own for _, lang in plain) for own in ("en", "de")] == [20, 5] and len(set(plain)) == 25
+    for copied in (plain[-1], next(t for t in texts if t not in plain)):
+        copies = spark.createDataFrame(texts + [copied] * 2_000, "text string, lang string")
+        assert li.fit(copies, 20) == plain

@@ -3,8 +3,9 @@
 Vectors are turned and shifted at random and projected to a few dimensions, once per
 curve, and a Hilbert curve puts them in an order that keeps close points near each other.
 Each order is cut into windows of WINDOW_ROWS rows. A query is compared with the windows
-within ``reach`` of its own place on every curve; the finds are merged and ranked by the
-exact inner product.
+within ``reach`` of its own place on every curve, and with the longest vectors, which have
+large products with many queries far from them; the finds are merged and ranked by the exact
+inner product.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql.window import Window
 from shopflow.session import shared_dir
 
 CURVES = 4
-# share of all rows looked at on either side of a query's place on each curve
+# share of all rows looked at on either side of a query's place on each curve, and of longest rows
 REACH = 0.2
 WINDOW_ROWS = 4_096
 # windows whose queries are compared together
@@ -68,6 +69,7 @@ class Curves:
         self.longest = longest
         width = sample.shape[1] + 1
         self.turns = [np.linalg.qr(rng.normal(size=(width, min(width, DIMENSIONS))))[0] for _ in range(curves)]
+        self.lengths = np.quantile(np.linalg.norm(sample, axis=1), np.linspace(0, 1, 257))
         self.scales = []
         for turn in self.turns:
             flat = self._level(sample) @ turn
@@ -81,7 +83,7 @@ class Curves:
         return np.column_stack([vectors, np.sqrt(rest)])
 
     def places(self, vectors: np.ndarray) -> np.ndarray:
-        """Hilbert index on every curve, (rows, curves)."""
+        """Hilbert index on every curve, then the place by length, (rows, curves + 1)."""
         out = []
         for turn, (spread, shift) in zip(self.turns, self.scales):
             flat = self._level(vectors) @ turn
@@ -89,7 +91,9 @@ class Curves:
                                     for i in range(flat.shape[1])])
             cell = ((even + shift) / 1.25 * ((1 << BITS) - 1)).astype(np.int64)
             out.append(hilbert_index(cell, BITS))
-        return np.column_stack(out)
+        length = np.interp(np.linalg.norm(vectors, axis=1), self.lengths, np.linspace(0, 1, len(self.lengths)))
+        # equal lengths are told apart by the first curve
+        return np.column_stack([*out, ((length * 0x7FFF).astype(np.int64) << (DIMENSIONS * BITS)) | out[0]])
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -163,18 +167,23 @@ def nearest(table: DataFrame, is_query: Callable[[Column], Column], k: int, id_c
     n_windows = max(1, math.ceil(placed.count() / WINDOW_ROWS))
     cuts = [i / n_windows for i in range(1, n_windows)]
     bounds = placed.agg(*(F.percentile_approx(F.col("place")[c], cuts or [0.5], 20 * max(n_windows, 500)).alias(str(c))
-                          for c in range(curves))).first()
+                          for c in range(curves + 1))).first()
     bounds = [np.array(b if cuts else []) for b in bounds]
     side = math.ceil(reach * n_windows)
 
     @F.pandas_udf("array<int>")
     def windows(places: pd.Series) -> pd.Series:
-        table = np.array(places.to_list()).reshape(len(places), curves)
-        return pd.Series(list(np.column_stack([np.searchsorted(bounds[c], table[:, c]) for c in range(curves)])))
+        table = np.array(places.to_list()).reshape(len(places), curves + 1)
+        return pd.Series(list(np.column_stack([np.searchsorted(bounds[c], table[:, c]) for c in range(curves + 1)])))
 
+    by_length, longest_from = F.col("curve") == curves, n_windows - max(side, 1)
     near = F.sequence(F.greatest(F.col("window") - side, F.lit(0)), F.least(F.col("window") + side, F.lit(n_windows - 1)))
     team = F.floor(F.col("window") / QUERY_WINDOWS).cast("int")
     teams = F.array_distinct(F.transform(near, lambda w: F.floor(w / QUERY_WINDOWS).cast("int")))
+    # every query meets the longest rows; shorter ones are only met on the curves
+    near = F.when(by_length, F.sequence(F.lit(longest_from), F.lit(n_windows - 1))).otherwise(near)
+    all_teams = F.sequence(F.lit(0), F.lit((n_windows - 1) // QUERY_WINDOWS))
+    teams = F.when(~by_length, teams).when(F.col("window") >= longest_from, all_teams)
     by_window = placed.select("id", "v", F.posexplode(windows("place")).alias("curve", "window"))
     by_window = by_window.select("id", "v", "curve", "window", F.explode(teams).alias("team"))
     asking = queries.select("id", "v", F.posexplode(windows("place")).alias("curve", "window"))

@@ -30,6 +30,17 @@ def test_recall_over_many_windows(spark, monkeypatch):
     assert all(abs(s - np.dot(table[q], table[i])) < 1e-9 for q, v in got.items() for i, s in v)
 
 
+def test_recall_with_widely_spread_lengths(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "WINDOW_ROWS", 60)
+    monkeypatch.setattr(nearest, "QUERY_WINDOWS", 16)
+    rng = np.random.default_rng(1)
+    table = rng.normal(size=(3_000, 64))
+    table *= np.exp(rng.normal(size=(3_000, 1))) / np.linalg.norm(table, axis=1, keepdims=True)
+    vectors = {i: [float(x) for x in v] for i, v in enumerate(table)}
+    got = found(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"), 20, 20)
+    assert np.mean([len({i for i, _ in v} & {i for i, _ in exact(vectors, q, 20)}) / 20 for q, v in got.items()]) >= 0.97
+
+
 def test_ties_and_vectors_that_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = {i: [1.0, 0.0] for i in range(60)} | {60: [0.0, 1.0], 61: [2.0, 0.0]}

@@ -116,7 +116,7 @@ def _compare(k: int):
 
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or rows.empty:
-            return pd.DataFrame({"query_id": [], "found": []})
+            return pd.DataFrame({"query_id": [], "found": []}, dtype=object)
         ids, vectors = rows["id"].to_numpy(), _matrix(rows["v"])
         out = []
         for first in range(0, len(queries), 512):
@@ -145,6 +145,7 @@ def nearest(table: DataFrame, is_query: Callable[[Column], Column], k: int, id_c
     Nearest first, equal scores by id. A query never finds a row of its own id. Rows that
     ``usable_vectors`` leaves out are neither searched nor found. Of equal vectors only the
     k + 1 with the smallest ids can be among anyone's nearest, so only those are indexed.
+    Repeated rows count once.
     """
     spark = table.sparkSession
     shared_dir(spark)
@@ -161,7 +162,7 @@ def nearest(table: DataFrame, is_query: Callable[[Column], Column], k: int, id_c
         return pd.Series(list(index.places(_matrix(vectors))))
 
     copy = F.row_number().over(Window.partitionBy("v").orderBy("id"))
-    placed = (rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+    placed = (rows.distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
               .withColumn("place", places("v")).checkpoint())
     queries = rows.where(is_query(F.col("id"))).withColumn("place", places("v"))
     n_windows = max(1, math.ceil(placed.count() / WINDOW_ROWS))

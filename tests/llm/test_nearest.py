@@ -49,3 +49,9 @@ def test_ties_and_vectors_that_take_no_part(spark):
     got = found(table, 20, 5)
     assert got == {q: exact(rows, q, 5) for q in (0, 20, 40, 60)}
     assert found(table.limit(0), 20, 5) == {} and found(table.where("vec_id = 20"), 20, 5) == {}
+
+
+def test_repeated_rows_count_once(spark):
+    rows = {i: [1.0, 0.0] for i in range(30)} | {40: [0.0, 1.0]}
+    table = spark.createDataFrame([*rows.items(), *[(1, rows[1])] * 30], "vec_id long, embedding array<double>")
+    assert found(table, 20, 5) == {q: exact(rows, q, 5) for q in (0, 20, 40)}

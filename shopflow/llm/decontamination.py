@@ -8,6 +8,7 @@ match count as hit.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
@@ -21,6 +22,8 @@ WINDOW = 13
 ONE_WORD_IN = 20
 # items of one automaton hold at most so many words, which bounds what is broadcast
 BLOCK_WORDS = 1_000_000
+# a word as it stands in a text
+WORD = re.compile(r"[^\x00-/:-@\[-`{-\x7f]+")
 
 
 class SuffixAutomaton:
@@ -181,3 +184,33 @@ def with_overlap(docs: DataFrame, benchmark: DataFrame, name: str, window: int =
                                           found["spans"].alias("spans"), found["item_ids"].alias("item_ids")))
     enough = (found["n_hit"] > 0) & (found["n_hit"] * one_word_in >= found["n_words"])
     return docs.withColumn(name, found.withField("contaminated", enough))
+
+
+def cut_spans(text: str, spans: Iterable[Sequence[int]], max_words: int, max_share: float) -> str:
+    """``text`` without the spans of more than ``max_words`` words or ``max_share`` of its words."""
+    merged: list[list[int]] = []
+    for start, end in sorted((int(a), int(b)) for a, b in spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    if not merged:
+        return text
+    places = [m.span() for m in WORD.finditer(text)]
+    kept, at = [], 0
+    for start, end in merged:
+        if end - start > max_words or end - start > max_share * len(places):
+            kept.append(text[at:places[start][0]])
+            at = places[end - 1][1]
+    return "".join([*kept, text[at:]])
+
+
+def without_spans(text: Column, spans: Column, max_words: int, max_share: float = 1.0) -> Column:
+    """Each text without its ``spans`` (as in ``with_overlap``) over either limit; null texts stay null."""
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([t if t is None or s is None else cut_spans(t, s, max_words, max_share)
+                          for t, s in zip(texts, found)], dtype=object)
+
+    return cut(text, spans)

@@ -51,3 +51,18 @@ def test_short_nested_and_repetitive_items(spark, odd_docs, no_docs):
     assert dc.with_overlap(odd_docs, benchmark, "overlap").count() == odd_docs.count()
     check(small, benchmark.limit(0))
     assert dc.with_overlap(no_docs, benchmark, "overlap").count() == 0
+
+
+def test_spans_over_a_limit_are_cut_out(spark):
+    long, short = " ".join(f"É{i}-x" for i in range(10)), "one two"
+    benchmark = spark.createDataFrame([(1, long), (2, short)], "item_id long, text string")
+    texts = [f"Before, {long}! After; One, two.", "One, two.", "none", "", None]
+    docs = dc.with_overlap(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark, "o")
+
+    def cut(*limits):
+        return [r[0] for r in docs.orderBy("doc_id").select(dc.without_spans(docs["text"], docs["o.spans"], *limits)).collect()]
+
+    assert cut(5) == ["Before, ! After; One, two.", "One, two.", "none", "", None]
+    assert cut(100, 0.5) == ["Before, ! After; One, two.", ".", "none", "", None]
+    assert cut(1) == ["Before, ! After; .", ".", "none", "", None]
+    assert cut(100) == texts

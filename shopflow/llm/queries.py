@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import (decontamination, language_id, licenses, near_duplicates, nearest, packing, page_text, sharding,
-                          token_counts)
+from shopflow.llm import (decontamination, language_id, licenses, near_duplicates, nearest, packing, page_text, ranked_search,
+                          secrets, sharding, token_alignment, token_counts)
 
 SHARDS = 40
 NEAREST = 20
+RANKED = 50
 # every such document is held out from training the language model
 HELD_OUT_ONE_IN = 5
 
@@ -89,3 +90,28 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens of each document under a unigram vocabulary."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document together."""
+    return token_alignment.align(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"),
+                                 _tokenizer("piece_bpe_32k.model"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where credentials stand in each document."""
+    def of(kinds: list[str]) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(kinds))
+
+    def told(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = [kind.name for kind in secrets.PLAIN]
+    return secrets.scan_secrets(_table(spark, tables_dir, "documents")).select(
+        "doc_id", *(F.size(of([name])).cast("long").alias(f"n_{name}") for name in plain),
+        F.sha2(F.encode(told(of(plain)), "UTF-8"), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that best match each benchmark item."""
+    return ranked_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), RANKED)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _LETTERS_AND_DIGITS = (string.ascii_letters + string.digits).encode()
 _FOLDED = bytes(ord(chr(c).lower()) if c > 127 or c in _LETTERS_AND_DIGITS else 32 for c in range(128)) \
@@ -32,6 +35,26 @@ def shingles(text: str | None, size: int) -> list[bytes]:
     return list(map(b" ".join, zip(*(own[i:] for i in range(size)))))
 
 
+def items_in_blocks(items: DataFrame, block_words: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
+    """item_id (as a string) and words of all items that have words, in blocks.
+
+    A block has at most ``block_words`` words, or one longer item. Blocks are read one after
+    another, so that no more than one is held.
+    """
+    block: list[tuple[str | None, list[bytes]]] = []
+    size = 0
+    for row in items.select(F.col("item_id").cast("string").alias("item"), "text").toLocalIterator():
+        own = words(row["text"])
+        if block and size + len(own) > block_words:
+            yield block
+            block, size = [], 0
+        if own:
+            block.append((row["item"], own))
+            size += len(own)
+    if block:
+        yield block
+
+
 class WordCache:
     """What ``learn`` worked out for the latest words.
 

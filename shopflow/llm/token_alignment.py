@@ -146,7 +146,7 @@ class Aligner:
 
     def texts(self, doc_ids: pa.Array, texts: pa.Array) -> pa.Table:
         """A row for each text, and one row with the number of these texts that hold each pair."""
-        cut = split_words(pc.if_else(pc.equal(texts, ""), None, texts))
+        cut = split_words(pc.replace_with_mask(texts, pc.equal(texts, ""), pa.scalar(None, pa.string())))
         words = cut.flatten().dictionary_encode()
         found = self.groups(words.dictionary)
         doc = pc.list_parent_indices(cut).to_numpy()

@@ -27,7 +27,7 @@ from shopflow.session import run_dir
 # How texts are split before byte-level ids are formed.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # characters of the texts aligned together (or one longer text)
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 # distinct words encoded in one call
 WORDS_TOGETHER = 256
 # with more pairs of ids than this (17 bytes each), texts meet the counts in a join

@@ -14,6 +14,7 @@ import functools
 import math
 import os
 import re
+import unicodedata
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -33,8 +34,10 @@ SEPARATOR_ID = 1
 BLOCK_DOCUMENTS = 10_000
 # encoded words that each Python worker keeps at least
 CACHE_WORDS = 150_000
-# sequences that one document of an underfull sequence is tried against
-TRIED_SEQUENCES = 32
+# Effort of the local search: how many fuller sequences an underfull one is tried against, and how many
+# of its shortest documents are tried in pairs. None means all; no document is ever left out.
+TRIED_SEQUENCES: int | None = 32
+PAIRED_DOCUMENTS: int | None = 8
 
 PIECES_TYPE = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -65,15 +68,17 @@ class WordEncoder:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> Iterator[bytes]:
-        letters = [w for w in words if w.isalpha()]
+        # The tokenizer composes and lower-cases first, which can turn one letter into a letter and a mark.
+        is_letters = [unicodedata.normalize("NFC", w).lower().isalpha() for w in words]
+        letters = [w for w, plain in zip(words, is_letters) if plain]
         ids = self._ids([" ".join(letters)])[0]
         ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
         if len(ends) != len(letters):
             raise ValueError("the tokenizer doesn't mark the ends of words")
         raw = ids.tobytes()
         bulk = (raw[a:b] for a, b in zip([0, *ends], ends))
-        single = (i.tobytes() for i in self._ids([w for w in words if not w.isalpha()]))
-        return (next(bulk) if w.isalpha() else next(single) for w in words)
+        single = (i.tobytes() for i in self._ids([w for w, plain in zip(words, is_letters) if not plain]))
+        return (next(bulk) if plain else next(single) for plain in is_letters)
 
     def _cut(self, text: str) -> list[str]:
         try:
@@ -126,8 +131,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOK
 class Bins:
     """Sequences under construction, ordered by fill."""
 
-    def __init__(self, lengths: Sequence[int], capacity: int):
-        self.lengths, self.capacity = lengths, capacity
+    def __init__(self, lengths: Sequence[int], capacity: int, tried: int | None = TRIED_SEQUENCES,
+                 paired: int | None = PAIRED_DOCUMENTS):
+        self.lengths, self.capacity, self.tried, self.paired = lengths, capacity, tried, paired
         self.content: list[list[int]] = []
         self.fill: list[int] = []
         self.order: list[tuple[int, int]] = []  # (fill, bin) of bins that aren't full
@@ -156,7 +162,7 @@ class Bins:
         room = self.capacity - self.fill[high]
         size = self.lengths
         ours = sorted(self.content[low], key=size.__getitem__)
-        pairs = [[a] for a in ours] + [[a, b] for i, a in enumerate(ours[:8]) for b in ours[i + 1:8]]
+        pairs = [[a] for a in ours] + [[a, b] for i, a in enumerate(ours[:self.paired]) for b in ours[i + 1:self.paired]]
         best, gain = None, 0
         for mine in pairs:
             brought = sum(size[d] for d in mine)
@@ -180,7 +186,7 @@ class Bins:
             if low is None:
                 return
             fuller = [n for f, n in self.order if (f, n) > (self.fill[low], low)]
-            for high in fuller[:TRIED_SEQUENCES]:
+            for high in fuller[:self.tried]:
                 if found := self._exchange(low, high):
                     mine, theirs = found
                     self.change(low, mine, theirs)
@@ -191,11 +197,13 @@ class Bins:
                 settled.add(low)
 
 
-def pack(pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_TOKENS, tried: int | None = TRIED_SEQUENCES,
+         paired: int | None = PAIRED_DOCUMENTS) -> DataFrame:
     """``pieces`` with sequence_id and offset: where each piece lies.
 
     Needs doc_id, piece and length (1 to ``capacity``); all other columns are carried along.
-    Offsets are gapless within a sequence. ``n_documents`` sets the number of blocks. The
+    Offsets are gapless within a sequence. ``n_documents`` sets the number of blocks;
+    ``tried`` and ``paired`` the effort of the search (see TRIED_SEQUENCES), which is whole with None. The
     pieces are first written to the shared folder, since full and other pieces are read apart.
     """
     spark = pieces.sparkSession
@@ -205,7 +213,7 @@ def pack(pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_TOKENS) -
     blocks = max(1, math.ceil(n_documents / BLOCK_DOCUMENTS))
 
     def solve(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        bins = Bins(rows["length"].to_pylist(), capacity)
+        bins = Bins(rows["length"].to_pylist(), capacity, tried, paired)
         bins.search()
         place = np.zeros((2, len(rows)), dtype=np.int64)
         for number, content in enumerate(bins.content):

@@ -65,3 +65,29 @@ def test_exchange_packs_what_best_fit_does_not():
     bins = packing.Bins([6, 5, 5, 4, 4, 3, 3], 10)  # 6+4, 5+5, 4+3+3
     bins.search()
     assert sum(map(bool, bins.fill)) == 3
+
+
+def test_every_letter_has_the_tokenizers_ids():
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha()]
+    texts = [" ".join(letters[i:i + 500]) for i in range(0, len(letters), 500)]
+    texts += [" ".join(f"{before}{c}n" for c in letters[i:i + 500]) for i in range(0, len(letters), 500) for before in "aK"]
+    encoder = packing.WordEncoder(TOKENIZER)
+    want = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.encode(texts)] == [e.ids for e in want]
+
+
+def test_words_with_composed_letters(spark):
+    texts = ["İstanbul", "सड़क ड़", "ঝড়", "क़ख़", "İ İİ"]
+    check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_limits_of_the_search_cost_no_document_and_at_most_one_sequence(seed):
+    sizes = np.random.default_rng(seed).integers(1, 60, 400).tolist()
+    used = []
+    for limits in ((packing.TRIED_SEQUENCES, packing.PAIRED_DOCUMENTS), (None, None)):
+        bins = packing.Bins(sizes, 100, *limits)
+        bins.search()
+        assert sorted(d for c in bins.content for d in c) == list(range(400))
+        used.append(sum(map(bool, bins.fill)))
+    assert used[1] <= used[0] <= used[1] + 1

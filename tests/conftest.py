@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path.insert(0, str(Path(__file__).resolve().parent))
+
+from shop_key import TEST_KEY
 
-# The signing key of the shop's test tables.
-TEST_KEY = "synthetic-hs256-key-A1"
 os.environ.setdefault("SHOPFLOW_SIGNING_KEY", TEST_KEY)
 
 

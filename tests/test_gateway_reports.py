@@ -12,7 +12,7 @@ from shopflow.operators import gateway as G
 from shopflow.sources.tables import read_table
 
 import python_model as R
-from conftest import TEST_KEY
+from shop_key import TEST_KEY
 
 ROUTES = {("POST", "/api/auth/login"), ("GET", "/api/products"), ("POST", "/api/orders"),
           ("POST", "/api/orders/bulk-auto")}

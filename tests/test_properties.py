@@ -11,7 +11,7 @@ from shopflow.operators import orders as O
 from shopflow.schemas import BODIES
 
 import python_model as R
-from conftest import TEST_KEY
+from shop_key import TEST_KEY
 
 TS = dt.datetime(2026, 3, 2, 12, 30, 45, 123456)
 

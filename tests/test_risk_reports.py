@@ -11,7 +11,7 @@ from shopflow.schemas import TABLES
 from shopflow.sources.tables import read_table
 
 import python_model as R
-from conftest import TEST_KEY
+from shop_key import TEST_KEY
 from test_gateway_reports import facts
 
 FOLDERS = ["sf001", "odd"]

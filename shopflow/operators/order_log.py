@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ from shopflow.functions.timefmt import local_day, parse_python_text
 from shopflow.operators.common import top_n
 from shopflow.sources.order_log import order_log_read, parse_orders, with_order_fields
 
+# Exported log files have about this size; so many neighbouring orders stay together in one.
+FILE_BYTES = 64_000_000
+NEIGHBOURS = 1_000
+
 
 def order_lines_flatten(files: DataFrame) -> DataFrame:
     """One row per ordered product line: each product object of a bulk order,
@@ -138,33 +144,34 @@ def order_json(order: F.Column, text: F.Column, kind: F.Column) -> F.Column:
             .otherwise(shape("user", "product", "price", "timestamp")))
 
 
-def order_log_files_content(files: DataFrame, orders_per_file: int = 1000) -> DataFrame:
-    """Orders regrouped into JSON-array file texts: ``file_key`` and ``content``.
+def order_log_lines(files: DataFrame, n_files: int) -> DataFrame:
+    """The lines of ``n_files`` JSON arrays of all orders: ``line``, one order each.
 
-    Each output file holds at most ``orders_per_file`` consecutive orders of one
-    input file, in their stored order, so no group grows with the log.
+    Every partition holds one array, in the order of its lines. Orders are dealt out in
+    stretches of neighbours, so that one large input file fills several output files.
     """
     parsed = with_order_fields(parse_orders(files))
-    texts = parsed.select(
-        F.concat(F.substring(F.sha2(F.col("file_name"), 256), 1, 16), F.lit("-"),
-                 F.floor(F.col("pos") / orders_per_file).cast("string")).alias("file_key"),
-        "pos", order_json(F.col("_order"), F.col("_text"), F.col("kind")).alias("_json"))
-    grouped = texts.groupBy("file_key").agg(F.sort_array(F.collect_list(F.struct("pos", "_json"))).alias("_items"))
-    return grouped.select("file_key", F.concat(
-        F.lit("["), F.array_join(F.transform("_items", lambda x: x["_json"]), ","), F.lit("]")).alias("content"))
+    orders = parsed.select("file_name", "pos", order_json(F.col("_order"), F.col("_text"), F.col("kind")).alias("_json"))
+    stretch = F.xxhash64("file_name", F.floor(F.col("pos") / NEIGHBOURS))
+    dealt = orders.withColumn("_part", F.pmod(stretch, F.lit(n_files)).cast("int")).repartitionById(n_files, F.col("_part"))
+    order = Window.partitionBy("_part").orderBy("file_name", "pos")  # needs no other shuffle
+    before, after = F.lag("pos").over(order), F.lead("pos").over(order)
+    return dealt.select(F.concat(F.when(before.isNull(), "[").otherwise(","), "_json", F.when(after.isNull(), "]").otherwise("")).alias("line"))
 
 
-def write_order_log_files(files: DataFrame, out_dir: str, orders_per_file: int = 1000) -> None:
-    """Write the orders as JSON-array text files, one folder per output file.
+def write_order_log_files(files: DataFrame, out_dir: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write the orders as JSON-array text files of about ``file_bytes`` each, one per task.
 
     ``out_dir`` must not exist yet: existing log files are never overwritten.
     """
-    content = order_log_files_content(files, orders_per_file)
-    (content.repartition("file_key").write.mode("errorifexists")
-     .partitionBy("file_key").text(out_dir))
+    total = files.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    order_log_lines(files, math.ceil(total / file_bytes) or 1).write.mode("errorifexists").text(out_dir)
 
 
 def read_written_files(spark, out_dir: str) -> DataFrame:
-    """The files written by ``write_order_log_files`` as (file_name, content)."""
-    df = spark.read.option("wholetext", "true").text(out_dir)
+    """The files written by ``write_order_log_files`` as (file_name, content).
+
+    A log without orders leaves one empty file, which is no log file.
+    """
+    df = spark.read.text(out_dir, wholetext=True).where("value <> ''")
     return df.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))

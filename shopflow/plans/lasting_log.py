@@ -1,13 +1,13 @@
 """One lasting order log that weekly intake runs continue.
 
-The log is a folder. Every run writes its orders, and the catalog they were priced from, to
-folders of its own; then it is entered in ``runs``. Only entered runs belong to the log, so
-what a stopped run left behind is never read, and the next call takes that week up again.
+The log is a folder. There is a run for each calendar week of orders. A call writes the orders
+that the log lacks, whatever their weeks, to one new folder, and the catalog that new weeks are
+priced from to another; then it enters its weeks in ``runs``. Only entered folders belong to
+the log, so what a stopped call left behind is never read, and the next call takes it up again.
 """
 
 from __future__ import annotations
 
-import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,24 +19,25 @@ from shopflow.operators import orders as O
 from shopflow.operators.catalog import catalog_summary
 from shopflow.plans._io import Tables
 from shopflow.plans.orders import store_catalog_snapshot
-from shopflow.schemas import ORDER_LOG, PRODUCTS
+from shopflow.schemas import PRODUCTS
 from shopflow.sources.order_log import ORDER_COLUMNS, parse_orders, with_order_fields
 from shopflow.sources.tables import is_folder
 
-RUNS = "run date, orders string, catalog string"
-ORDERS = ("request_id long, file_name string, pos int, kind string, user string, product string, price long, "
+# orders: the folder written for the run; catalog: the folder of its catalog, with that catalog's length and price
+RUNS = "run date, orders string, catalog string, catalog_products long, catalog_price long"
+ORDERS = ("run date, request_id long, file_name string, pos int, kind string, user string, product string, price long, "
           "total_products long, total_price long, ts timestamp_ntz, catalog_products long, catalog_price long")
 
 
-def runs(spark: SparkSession, log_dir: str) -> list:
-    """The log's runs: run (Monday of its week; null for the imported files), orders, catalog."""
+def runs(spark: SparkSession, log_dir: str) -> DataFrame:
+    """What was entered: a row for each call and week (null for the imported files)."""
     if not is_folder(spark, f"{log_dir}/runs"):
-        return []
-    return spark.read.schema(RUNS).parquet(f"{log_dir}/runs").collect()
+        return spark.createDataFrame([], RUNS)
+    return spark.read.schema(RUNS).parquet(f"{log_dir}/runs")
 
 
-def _enter(spark: SparkSession, log_dir: str, run: datetime.date | None, orders: str, catalog: str | None) -> None:
-    spark.createDataFrame([(run, orders, catalog)], RUNS).coalesce(1).write.mode("append").parquet(f"{log_dir}/runs")
+def _enter(spark: SparkSession, log_dir: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, RUNS).coalesce(1).write.mode("append").parquet(f"{log_dir}/runs")
 
 
 def import_files(files: DataFrame, log_dir: str) -> None:
@@ -45,80 +46,76 @@ def import_files(files: DataFrame, log_dir: str) -> None:
     orders = with_order_fields(parse_orders(files)).withColumn("ts", parse_python_text(F.col("timestamp")))
     known = F.col("_items").isNotNull()
     rows = orders.select(
-        F.lit(None).cast("long").alias("request_id"), "file_name", "pos", *(c for c in ORDER_COLUMNS if c != "timestamp"), "ts",
+        "file_name", "pos", *(c for c in ORDER_COLUMNS if c != "timestamp"), "ts",
         F.when(known, F.size("_items")).cast("long").alias("catalog_products"),
         F.when(known, L.embedded_price(F.col("_items"))).alias("catalog_price"))
     out = f"{log_dir}/orders/files-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(out)
-    _enter(spark, log_dir, None, out, None)
+    _enter(spark, log_dir, [(None, out, None, None, None)])
 
 
-def _week_rows(bulk_requests: DataFrame, single_requests: DataFrame, catalog: DataFrame, week: datetime.date) -> DataFrame:
-    """Log rows of the accepted orders of the week that starts on ``week``."""
-    first, end = (F.lit(str(d)).cast("timestamp_ntz") for d in (week, week + datetime.timedelta(days=7)))
-    bulk, single = (r.where((F.col("ts") >= first) & (F.col("ts") < end)) for r in (bulk_requests, single_requests))
-    return O.order_log_rows(O.bulk_order_create(bulk, catalog), O.single_order_intake(single)).drop("snapshot")
+def _priced(orders: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Bulk orders with the totals of the catalog that their week has kept, if it has one."""
+    joined = orders.join(F.broadcast(weeks), "run", "left")  # a row for each week
+    kept = (F.col("kind") == "bulk") & F.col("catalog_products").isNotNull()
+    return joined.withColumns({
+        "total_products": F.when(kept, F.col("catalog_products")).otherwise(F.col("total_products")),
+        "total_price": F.when(kept, F.col("catalog_price")).otherwise(F.col("total_price"))}).select(*orders.columns)
 
 
-def append_week(bulk_requests: DataFrame, single_requests: DataFrame, products: DataFrame, week: datetime.date,
-                log_dir: str) -> None:
-    """Append the accepted orders of the week that starts on ``week``; nothing if there are none."""
+def append_orders(bulk_requests: DataFrame, single_requests: DataFrame, products: DataFrame, log_dir: str) -> None:
+    """Append all accepted orders that the log lacks, in one pass over the requests.
+
+    Orders of a week that was entered before are priced from the catalog kept then, all others
+    from today's ``products``, which is kept once for them.
+    """
     spark = products.sparkSession
-    name = f"{week}-{uuid.uuid4().hex[:12]}"
-    orders, catalog = f"{log_dir}/orders/{name}", f"{log_dir}/catalogs/{name}"
-    store_catalog_snapshot(products, catalog)
-    _week_rows(bulk_requests, single_requests, spark.read.schema(PRODUCTS).parquet(catalog), week).write.parquet(orders)
-    if not spark.read.schema(ORDER_LOG).parquet(orders).isEmpty():
-        _enter(spark, log_dir, week, orders, catalog)
-
-
-def append_late_orders(bulk_requests: DataFrame, single_requests: DataFrame, week: datetime.date, entered: list,
-                       log_dir: str) -> None:
-    """Append the week's orders that its ``entered`` runs lack, priced from the catalog they kept."""
-    spark = bulk_requests.sparkSession
-    catalog = entered[0]["catalog"]
-    rows = _week_rows(bulk_requests, single_requests, spark.read.schema(PRODUCTS).parquet(catalog), week)
-    stored = spark.read.schema(ORDER_LOG).parquet(*(r["orders"] for r in entered)).select(*rows.columns)
-    late = rows.exceptAll(stored).persist()  # of repeated orders, as many as are new
-    if not late.isEmpty():
-        orders = f"{log_dir}/orders/{week}-{uuid.uuid4().hex[:12]}"
-        late.write.parquet(orders)
-        _enter(spark, log_dir, week, orders, catalog)
-    late.unpersist()
+    name = uuid.uuid4().hex[:12]
+    entered = [r for r in runs(spark, log_dir).collect() if r["run"]]  # a row for each week and call
+    known = {r["run"]: (r["catalog"], r["catalog_products"], r["catalog_price"]) for r in entered}
+    times = bulk_requests.select("ts").unionByName(single_requests.select("ts"))
+    weeks = {r["run"] for r in times.select(monday(F.col("ts")).alias("run")).where("run is not null").distinct().collect()}
+    if new := weeks - known.keys():
+        store_catalog_snapshot(products, f"{log_dir}/catalogs/{name}")
+        products = spark.read.schema(PRODUCTS).parquet(f"{log_dir}/catalogs/{name}")
+        known |= dict.fromkeys(new, (f"{log_dir}/catalogs/{name}", *catalog_summary(products).first()))
+
+    rows = O.order_log_rows(O.bulk_order_create(bulk_requests, products), O.single_order_intake(single_requests)).drop("snapshot")
+    rows = rows.withColumn("run", monday(F.col("ts"))).where("run is not null")
+    kept = [(week, n, price) for week, (_, n, price) in known.items()]
+    rows = _priced(rows, spark.createDataFrame(kept, "run date, catalog_products long, catalog_price long"))
+    if entered:
+        stored = spark.read.schema(ORDERS).parquet(*{r["orders"] for r in entered}).select(*rows.columns)
+        rows = rows.exceptAll(stored)  # of repeated orders, as many as are new
+    orders = f"{log_dir}/orders/{name}"
+    rows.write.parquet(orders)
+    touched = {r["run"] for r in spark.read.schema(ORDERS).parquet(orders).select("run").distinct().collect()}
+    if touched | new:
+        _enter(spark, log_dir, [(week, orders, *known[week]) for week in sorted(touched | new)])
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """Every order of the log with the size and price of the catalog that a bulk order leads to."""
-    columns = ["run", *(c.split()[0] for c in ORDERS.split(", "))]
-    log = spark.createDataFrame([], f"run date, {ORDERS}")
-    for r in runs(spark, log_dir):
-        rows = spark.read.schema(ORDERS).parquet(r["orders"]).withColumn("run", F.lit(r["run"]).cast("date"))
-        if r["catalog"]:
-            summary = catalog_summary(spark.read.schema(PRODUCTS).parquet(r["catalog"])).first()
-            for name, total in (("catalog_products", "total_products"), ("catalog_price", "total_price")):
-                rows = rows.withColumn(name, F.when(F.col("kind") == "bulk", F.lit(summary[total])).cast("long"))
-        log = log.unionByName(rows.select(*columns))
-    return log
+    entered = runs(spark, log_dir)
+    folders = [r["orders"] for r in entered.select("orders").distinct().collect()]
+    log = spark.read.schema(ORDERS).parquet(*folders)
+    weeks = entered.where("run is not null").groupBy("run").agg(
+        F.max("catalog_products").alias("_products"), F.max("catalog_price").alias("_price"))  # equal in all rows of a week
+    bulk = F.col("kind") == "bulk"
+    return log.join(F.broadcast(weeks), "run", "left").withColumns({
+        "catalog_products": F.coalesce("catalog_products", F.when(bulk, F.col("_products"))),
+        "catalog_price": F.coalesce("catalog_price", F.when(bulk, F.col("_price")))}).select(*log.columns)
 
 
 def order_log_lasting(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Bring the log up to date, week by week, and return it as stored.
+    """Bring the log up to date and return it as stored.
 
     Called again with the same ``log_dir``, it appends only orders that the log lacks. Those of
     a week that was taken in before join that week's run and its catalog.
     """
     t = Tables(spark, tables_dir)
     log_dir = log_dir or t.out("lasting_order_log")
-    done: dict[datetime.date | None, list] = {}
-    for r in runs(spark, log_dir):
-        done.setdefault(r["run"], []).append(r)
-    if None not in done:
+    if runs(spark, log_dir).where("run is null").isEmpty():
         import_files(t.order_log_files, log_dir)
-    times = t.order_requests.select("ts").unionByName(t.single_order_requests.select("ts"))
-    weeks = times.select(monday(F.col("ts")).alias("week")).where(F.col("week").isNotNull()).distinct().collect()
-    for week in sorted(r["week"] for r in weeks):
-        if week in done:
-            append_late_orders(t.order_requests, t.single_order_requests, week, done[week], log_dir)
-        else:
-            append_week(t.order_requests, t.single_order_requests, t.products, week, log_dir)
+    append_orders(t.order_requests, t.single_order_requests, t.products, log_dir)
     return read_log(spark, log_dir)

@@ -42,7 +42,7 @@ def test_exported_orders_keep_values_and_key_order(spark):
     text = ('[{"user":{"z":1,"a":[2.50]},"products":[{"price":100.0,"id":1,"x":{"b":1,"a":"é"},"name":"n","rating":4.0},"{}",7],'
             '"total_price":100.0,"timestamp":"t"},{"user":"{\\"q\\":1}","product":null,"price":5,"timestamp":null}]')
     files = spark.createDataFrame([("f", text)], "file_name string, content string")
-    out = L.order_log_files_content(files).first()["content"]
+    out = "\n".join(r["line"] for r in L.order_log_lines(files, 1).collect())
     ordered = lambda t: json.dumps(json.loads(t))
     assert ordered(out) == ordered(text)
     assert order_log_read(files).orderBy("pos").first()["user"] == '{"z":1,"a":[2.5]}'.replace("2.5", out.split("[")[2].split("]")[0])

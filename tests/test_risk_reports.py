@@ -166,6 +166,8 @@ def test_lasting_log_continues(spark, shop, tmp_path):
     first = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
     stored = rows(lasting_log.order_log_lasting(spark, folder, log))
     assert rows(lasting_log.order_log_lasting(spark, folder, log)) == stored
+    assert len(list((tmp_path / "log" / "catalogs").iterdir())) == 1
+    assert lasting_log.runs(spark, log).select("orders").distinct().count() == 2  # whatever the number of weeks
     assert all(p.stat().st_mtime_ns == t for p, t in first.items())
 
     catalog = [p.price or 0 for p in read_table(spark, folder, "products").collect()]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import approx as X
-from shopflow.operators import conflicts
+from shopflow.operators import conflicts, in_flight
 from shopflow.operators import gateway as G
 from shopflow.operators import identity as I
 from shopflow.plans._io import Tables
@@ -161,3 +161,7 @@ def order_user_token_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
 def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return I.identity_clusters(t.requests, t.order_requests, t.single_order_requests, t.key)
+
+
+def calls_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return in_flight.calls_in_flight(Tables(spark, tables_dir).calls)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.operators import orders as O
-from shopflow.operators import stock
+from shopflow.operators import baskets, past_prices, stock
 from shopflow.operators.catalog import product_struct
 from shopflow.plans._io import Tables
 from shopflow.schemas import ORDER_LOG
@@ -105,3 +105,13 @@ def single_order_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def oversold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return stock.oversold_products(t.products, t.order_requests, t.single_order_requests)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return baskets.bought_together(baskets.product_buyers(t.order_log_files, t.single_order_requests, t.products), k)
+
+
+def price_at_order_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return past_prices.price_at_order_time(t.single_order_requests, t.products, t.order_log_files)

@@ -1,11 +1,11 @@
 """Main text of web pages by tree scoring.
 
-Each paragraph earns points for its length and commas and passes them to the containers
-around it, less with each level. A container's points are discounted by the share of its
+Each paragraph earns points for its length and commas and passes them to the container
+around it, which passes half of its own on. A container's points are discounted by the share of its
 text that lies in links. The best container, or the article element around it, is the core
-of the article. All other text on the page is kept with it, however short, except parts that
-are mostly links. Menus, headers, footers, adverts, forms, notices and reader comments are
-never counted or kept.
+of the article. From there the search climbs outwards for as long as it finds more of the same article: headings,
+paragraphs and sections beside the core, and containers that score well themselves. Menus, headers of
+pages, footers, adverts, forms, notices and reader comments are never counted or kept.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|$)"
-    r"|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.IGNORECASE | re.DOTALL)
+    r"|<[!?][^>]*+>?|<(/?)([a-z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(>?)", re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption
@@ -36,18 +36,25 @@ NOISE = re.compile(rf"(?:(?:site|top|bottom|main|primary|secondary)[-_]+)?{_NAME
 # a container is no noise for its class alone if it holds the whole page
 WHOLE = frozenset(("html", "body", "main", "article"))
 SEMANTIC_BONUS = {"article": 25.0, "main": 15.0}
-# parts beside the best container with a larger share of linked text are lists of links
-LINKED_SHARE = 0.5
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# their points go to the container around them
+LEAVES = HEADINGS | {"p", "pre", "blockquote", "td", "li", "dd"}
+# what continues an article beside its core, however short; other parts need this share of the core's points
+TEXT_PARTS = HEADINGS | {"p", "pre", "blockquote", "section", "figure"}
+LEAST_SHARE = 0.2
+# parts with a larger share of linked text are lists of links
+LINKED_SHARE = 0.5
 
 
 class Node:
-    __slots__ = ("tag", "parent", "kept", "score", "chars", "linked", "depth")
+    __slots__ = ("tag", "parent", "kept", "in_article", "score", "chars", "linked", "headed", "depth", "part")
 
     def __init__(self, tag: str, parent: Node | None, kept: bool):
         self.tag, self.parent, self.kept = tag, parent, kept
         self.depth = parent.depth + 1 if parent else 0
-        self.score, self.chars, self.linked = SEMANTIC_BONUS.get(tag, 0.0), 0, 0
+        self.in_article = tag == "article" or bool(parent and parent.in_article)
+        self.score, self.chars, self.linked, self.headed = SEMANTIC_BONUS.get(tag, 0.0), 0, 0, 0  # characters in all, in links, in headings
+        self.part: Node | None = None  # the largest part beside the core that holds this node; the core itself within it
 
     def points(self) -> float:
         return self.score * (1 - self.linked / self.chars) if self.chars else 0.0
@@ -60,8 +67,8 @@ class Node:
         return nodes
 
 
-def _is_noise(tag: str, attributes: str) -> bool:
-    if tag in NEVER_KEPT:
+def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
+    if tag in NEVER_KEPT and not (tag == "header" and in_article):  # an article's own header has its title
         return True
     if not attributes or tag in WHOLE:
         return False
@@ -74,9 +81,10 @@ def _is_noise(tag: str, attributes: str) -> bool:
     return False
 
 
-def text_blocks(html: str) -> list[tuple[Node, str, int]]:
-    """Each run of text between block tags: its container, the text, and its linked characters."""
+def text_blocks(html: str) -> tuple[list[Node], list[tuple[Node, str, int]]]:
+    """All nodes, outer ones first, and each run of text between block tags: its node, the text, its linked characters."""
     node = Node("html", None, True)
+    nodes = [node]
     blocks: list[tuple[Node, str, int]] = []
     pieces: list[str] = []
     links, linked, at = 0, 0, 0
@@ -94,6 +102,9 @@ def text_blocks(html: str) -> list[tuple[Node, str, int]]:
             pieces.append(html[at:m.start()])
             linked += (m.start() - at) * (links > 0)
         at = m.end()
+        if m[3] and not m[5]:  # a tag that never ends is text
+            pieces.append(m[0])
+            continue
         tag = (m[3] or "").lower()
         if tag == "a":
             links = 0 if m[2] else 1
@@ -109,47 +120,64 @@ def text_blocks(html: str) -> list[tuple[Node, str, int]]:
             elif tag != "hr" and not (tag in ("html", "body") and node.tag == tag):
                 if node.tag == "p" or (node.tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th")):
                     node = node.parent
-                node = Node(tag, node, node.kept and not _is_noise(tag, m[4]))
+                node = Node(tag, node, node.kept and not _is_noise(tag, m[4], node.in_article))
+                nodes.append(node)
     pieces.append(html[at:])
     close_block()
-    return blocks
+    return nodes, blocks
+
+
+def find_core(nodes: list[Node], blocks: list[tuple[Node, str, int]]) -> Node:
+    """Score all nodes and return the best container, or the outermost article element around it."""
+    for node, text, linked in blocks:
+        node.chars += len(text)
+        node.linked += linked
+        node.headed += len(text) * (node.tag in HEADINGS)
+        node.score += 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= 25 else 0.0
+    for node in reversed(nodes[1:]):
+        if node.chars:
+            node.parent.chars += node.chars
+            node.parent.linked += node.linked
+            node.parent.headed += node.headed
+            node.parent.score += node.score if node.tag in LEAVES else node.score / 2
+    best = max((n for n in nodes if n.chars and (n.tag not in LEAVES or not n.parent)), key=lambda n: (n.points(), n.depth))
+    return next((n for n in reversed(best.around()) if n.tag == "article"), best)
+
+
+def _continues(part: Node, core: Node) -> bool:
+    """Whether a part beside the core belongs to the same article."""
+    if part.headed == part.chars:
+        return True
+    if part.linked > LINKED_SHARE * part.chars:
+        return False
+    # An article element says itself what belongs to it.
+    return core.tag != "article" and part.tag in TEXT_PARTS or part.points() >= LEAST_SHARE * core.points() > 0
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by one space; empty if there is none."""
-    blocks = text_blocks(html or "")
+    nodes, blocks = text_blocks(html or "")
     if not blocks:
         return ""
-    containers: set[Node] = set()
-    for node, text, linked in blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= 25 else 0.0
-        leaf = node.tag in ("p", "pre", "blockquote", "td", "li", "dd") or node.tag in HEADINGS
-        up, level = (node.parent or node) if leaf else node, 1
-        if leaf:
-            node.chars += len(text)
-            node.linked += linked
-            node.score += points
-        while up:
-            up.chars += len(text)
-            up.linked += linked
-            up.score += points / level
-            containers.add(up)
-            up, level = up.parent, level + 1
-    best = max(containers, key=lambda n: (n.points(), n.depth))
-    around = best.around()
-    best = next((n for n in reversed(around) if n.tag == "article"), best)
-    outer = set(around[around.index(best) + 1:])
-
-    def belongs(node: Node, text: str, linked: int) -> bool:
-        part = None  # the largest part of the page that holds the block but not the best container
-        while node is not best and node not in outer:
-            part, node = node, node.parent
-        if node is best or part and part.tag in HEADINGS:
-            return True
-        linked, chars = (part.linked, part.chars) if part else (linked, len(text))
-        return linked <= LINKED_SHARE * chars
-
-    return " ".join(block[1] for block in blocks if belongs(*block))
+    core = find_core(nodes, blocks)
+    outer = core.around()[1:]
+    held = set(outer)
+    beside: dict[Node, list[Node]] = {n: [] for n in outer}
+    for node in nodes:
+        if node not in held:
+            node.part = node if node is core or node.parent in held else node.parent.part
+            if node.part is node and node is not core and node.chars:
+                beside[node.parent].append(node)
+    bare = {node for node, _, _ in blocks if node in held}
+    kept = {core}
+    for around in outer:
+        more = {part for part in beside[around] if _continues(part, core)}
+        if around in bare and core.tag != "article":
+            more.add(around)  # its own text, beside its parts
+        if not more and (beside[around] or around in bare):
+            break
+        kept |= more
+    return " ".join(text for node, text, _ in blocks if (node.part or node) in kept)
 
 
 def article_text(html: Column) -> Column:

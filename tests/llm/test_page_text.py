@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from shopflow.llm.page_text import extract_articles, main_text
@@ -20,6 +22,40 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("around", [
+    "<body><div class=col-right>Win a car, call now!</div>{}<div><p>We are closed on Monday.</p></div></body>",
+    "<body><p>Skip to content</p><div><div>Win a car, call now!</div><div>{}</div><table><tr><td>Hot line: 123</table></div></body>",
+])
+@pytest.mark.parametrize("core", ["<article>{}</article>", "<div>{}</div>", "<div><div>{}</div></div>"])
+def test_unnamed_columns_and_notices_are_dropped(around, core):
+    body = f"<h1>Title</h1><p>{WORDS}</p><p>{WORDS}</p><p>The end.</p>"
+    assert main_text(around.format(core.format(body))) == f"Title {WORDS} {WORDS} The end."
+
+
+def test_parts_that_score_well_are_kept_beside_the_core():
+    part = f"<div><p>{WORDS}</p><p>{WORDS}</p></div>"
+    assert main_text(f"<body><div><h1>Title</h1></div><h2>One</h2>{part}<h2>Two</h2>{part}<div>Call now!</div></body>") == (
+        f"Title One {WORDS} {WORDS} Two {WORDS} {WORDS}")
+
+
+def test_an_articles_own_header_is_kept():
+    page = f"<body><header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>{WORDS}</p></article></body>"
+    assert main_text(page) == f"Title {WORDS}"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!", "<a '", '<a "<b" ', "<div>a", "<p", "</", "<script", "<!--", "<div class='a"])
+def test_long_pages_of_unclosed_tags(piece):
+    start = time.process_time()
+    main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 10
+
+
+def test_repeated_rows_and_further_columns(spark):
+    rows = [(1, "u", f"<p>{WORDS}</p>", "x")] * 2 + [(None, None, None, None)]
+    found = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
+    assert sorted(map(str, (r["text"] for r in found.collect()))) == ["", WORDS, WORDS]
+
+
 @pytest.mark.parametrize("attributes, kept", [
     ('style="overflow:hidden"', True), ("data-hidden=false", True), ("title='the hidden id=menu'", True), ('aria-hidden="false"', True),
     ('class="page has-sidebar"', True), ("class='with-ads no-comments'", True), ("id=content-sidebar-wrap", True),

@@ -12,16 +12,19 @@ import re
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.text import words
+from shopflow.llm.text import items_in_blocks, words
+from shopflow.session import shared_dir
 
 WINDOW = 13
 # a document is contaminated if at least one word in so many is hit
 ONE_WORD_IN = 20
-# items of one automaton hold at most so many words, which bounds what is broadcast
-BLOCK_WORDS = 1_000_000
+# Items of one automaton hold at most so many words (or one longer item). It takes about 0.9 KB a word in
+# the driver and in every Python worker, and only one exists at a time.
+BLOCK_WORDS = 100_000
 # a word as it stands in a text
 WORD = re.compile(r"[^\x00-/:-@\[-`{-\x7f]+")
 
@@ -119,23 +122,8 @@ class SuffixAutomaton:
         return spans, items
 
 
-def automata(benchmark: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> list[SuffixAutomaton]:
-    """Automata over all items, each of at most ``block_words`` words (or one longer item)."""
-    out, block, size = [], [], 0
-    for row in benchmark.select(F.col("item_id").cast("string").alias("item"), "text").toLocalIterator():
-        own = words(row["text"])
-        if block and size + len(own) > block_words:
-            out.append(SuffixAutomaton(block, window))
-            block, size = [], 0
-        if own:
-            block.append((row["item"] or "", own))
-            size += len(own)
-    return [*out, SuffixAutomaton(block, window)] if block or not out else out
-
-
-def overlap(spark: SparkSession, automaton: SuffixAutomaton, text: Column) -> Column:
+def overlap(shared: Broadcast[SuffixAutomaton], text: Column) -> Column:
     """Struct of n_words, spans (start and end of hit words) and item_ids for each text."""
-    shared = spark.sparkContext.broadcast(automaton)
 
     @F.pandas_udf("n_words long, spans array<array<int>>, item_ids array<string>")
     def scan(texts: pd.Series) -> pd.DataFrame:
@@ -166,18 +154,25 @@ def with_overlap(docs: DataFrame, benchmark: DataFrame, name: str, window: int =
     """``docs`` with a struct column ``name``: n_words, n_hit, spans, item_ids, contaminated.
 
     Null and empty texts have no words and are never contaminated; items without words hit
-    nothing. A benchmark larger than one automaton is applied block by block, each block's
-    result being written before the next is broadcast.
+    nothing. Repeated rows are judged each by itself. A column that is called ``name`` already is replaced; all
+    others stay. A benchmark larger than one automaton is applied block by block: each
+    block's result is written before the next automaton is built.
     """
     spark = docs.sparkSession
-    found = F.col(name)
-    for k, automaton in enumerate(automata(benchmark, window, block_words)):
-        if k == 0:
-            docs = docs.withColumn(name, overlap(spark, automaton, F.col("text")))
-            continue
-        docs = docs.checkpoint().withColumn(f"{name}+", overlap(spark, automaton, F.col("text")))
-        more = F.col(f"`{name}+`")
-        docs = docs.withColumn(name, F.struct(
+    found, more = F.col(f"`{name}`"), F.col(f"`{name}+`")
+
+    def share(block: list[tuple[str | None, list[bytes]]]) -> Broadcast[SuffixAutomaton]:
+        return spark.sparkContext.broadcast(SuffixAutomaton(((item or "", own) for item, own in block), window))
+
+    blocks = items_in_blocks(benchmark, block_words)
+    shared = share(next(blocks, []))
+    docs = docs.withColumn(name, overlap(shared, F.col("text")))
+    for block in blocks:
+        shared_dir(spark)  # reliable checkpoints need the shared folder
+        docs = docs.checkpoint()
+        shared.destroy()
+        shared = share(block)
+        docs = docs.withColumn(f"{name}+", overlap(shared, F.col("text"))).withColumn(name, F.struct(
             found["n_words"].alias("n_words"), F.concat(found["spans"], more["spans"]).alias("spans"),
             F.array_sort(F.array_union(found["item_ids"], more["item_ids"])).alias("item_ids"))).drop(f"{name}+")
     docs = docs.withColumn(name, F.struct(found["n_words"].alias("n_words"), _hit_words(found["spans"]).alias("n_hit"),

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, found string"
@@ -26,6 +28,26 @@ def test_each_stage_does_its_part(spark, sf001):
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").count() == 0
 
 
+def test_missing_languages_are_filled_in(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("length(text) > 300")
+    rows = [r for lang in ("en", "fr", "de") for r in docs.where(F.col("lang") == lang).orderBy("doc_id").limit(30).collect()]
+    hidden = {r["doc_id"] for r in rows[::10]}
+    frame = spark.createDataFrame([(r["doc_id"], r["text"], None if r["doc_id"] in hidden else r["lang"], "s", 1, None) for r in rows], SCHEMA)
+    found = {r["doc_id"]: r["lang"] for r in pipeline.identify_language(spark, frame, sf001).collect()}
+    assert found == {r["doc_id"]: r["lang"] for r in rows}
+
+
+def test_benchmark_passages_are_cut_from_long_documents(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").first()["text"]
+    # made-up filling that no item has
+    filling = " ".join(f"w{i}" for i in range(3_000))
+    frame = spark.createDataFrame([(1, f"{filling} {item} {filling}", "en", "s", 7, None), (2, filling, "en", "s", 7, None)], SCHEMA)
+    found = {r["doc_id"]: r for r in pipeline.drop_benchmark_copies(spark, frame, sf001).collect()}
+    assert found[2]["text"] == filling and found[2]["n_chars"] == 7
+    assert item[:40] not in found[1]["text"] and found[1]["text"].startswith(filling) and filling in found[1]["text"][len(filling):]
+    assert found[1]["n_chars"] == len(found[1]["text"])
+
+
 def test_a_corpus_without_labels_stays(spark, sf001):
     docs = spark.createDataFrame([(1, "One text", None, None, None, None), (2, "12 !!", None, None, None, None)], SCHEMA)
     assert [r["doc_id"] for r in pipeline.identify_language(spark, docs, sf001).collect()] == [1]

@@ -26,11 +26,15 @@ def _unused(docs: DataFrame, name: str) -> str:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a letter. Texts in several languages stay."""
+    """Give documents without a ``lang`` the language that their text is in; drop those in no language.
+
+    The model learns from the documents that have one. Texts without a letter are in none.
+    """
     found = _unused(docs, "found")
     model = language_id.fit(docs)
     known = docs.withColumn(found, language_id.language(spark, model, F.col("text")))
-    return known.where(~F.col(found)["lang"].eqNullSafe(language_id.UNKNOWN)).drop(found)
+    known = known.where(~F.col(found)["lang"].eqNullSafe(language_id.UNKNOWN))
+    return known.withColumn("lang", F.coalesce("lang", F.col(found)["lang"])).drop(found)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,10 +43,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats benchmark items; leave others whole."""
+    """Drop documents of which a twentieth or more repeats benchmark items.
+
+    From the others, passages of a window's length or more are cut out. Documents without any stay as they are.
+    """
     found = _unused(docs, "found")
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return decontamination.with_overlap(docs, benchmark, found).where(~F.col(found)["contaminated"]).drop(found)
+    kept = decontamination.with_overlap(docs, benchmark, found).where(~F.col(found)["contaminated"])
+    is_hit = F.col(found)["n_hit"] > 0
+    kept = kept.withColumn("text", F.when(is_hit, decontamination.without_spans(
+        F.col("text"), F.col(found)["spans"], decontamination.WINDOW - 1)).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(is_hit, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return kept.drop(found)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Licence scan: which licences a text names, and where.
 
-The templates below are indexed by word and position. For every template the words
-that fewest documents contain (highest IDF over the whole corpus) serve as look-up
-keys. A document is scanned only where such a rare word stands: its postings, shifted
-by their position in the template, propose starts of the template, and a start counts
-once every word of the template's key phrase stands where it should.
+The notices below are indexed by word and position. In each file, the licence words that
+fewest documents contain (highest IDF over the whole corpus) serve as look-up keys: the
+places of a notice's phrase are looked up by the rarest of its words, and each place, less the
+phrase's position in the notice, proposes where the notice starts. A licence is named where
+all mandatory phrases of one of its notices propose nearly the same start.
 """
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,40 +27,55 @@ PHRASES = {
     "gpl": "general public license",
 }
 
-# label, wording of the notice, the part of it that must stand word for word
+_GNU_HEADER = ("this program is free software you can redistribute it and or modify it under the terms of the {} as published by "
+               "the free software foundation either version {} of the license or at your option any later version")
+
+# label, wording of a notice, the parts of it that must stand word for word
 NOTICES = [
-    ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-     "redistribution and use in source and binary forms"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("gpl-3.0", "this work is licensed under the gnu general public license version 3",
-     "general public license version 3"),
-    ("lgpl", "gnu lesser general public license", "lesser general public license"),
-    ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-     "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    ("agpl-3.0", "licensed under the gnu affero general public license version 3", ["affero general public license", "version 3"]),
+    ("agpl-3.0", _GNU_HEADER.format("gnu affero general public license", 3), ["affero general public license", "either version 3"]),
+    ("apache-2.0", "licensed under the apache license version 2 0", ["apache license version 2 0"]),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+     "conditions are met redistributions of source code must retain the above copyright notice",
+     ["redistribution and use in source and binary forms", "with or without modification are permitted"]),
+    ("cc-by", "licensed under cc by 4 0", ["cc by 4 0"]),
+    ("cc-by-nc", "licensed under cc by nc 4 0", ["cc by nc 4 0"]),
+    ("cc-by-nc-nd", "licensed under cc by nc nd 4 0", ["cc by nc nd 4 0"]),
+    ("cc-by-nc-sa", "licensed under cc by nc sa 4 0", ["cc by nc sa 4 0"]),
+    ("cc-by-nd", "licensed under cc by nd 4 0", ["cc by nd 4 0"]),
+    ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa 4 0"]),
+    ("gpl-2.0", "this work is licensed under the gnu general public license version 2", ["gnu general public license", "version 2"]),
+    ("gpl-2.0", _GNU_HEADER.format("gnu general public license", 2), ["gnu general public license", "either version 2"]),
+    ("gpl-3.0", "this work is licensed under the gnu general public license version 3", ["gnu general public license", "version 3"]),
+    ("gpl-3.0", _GNU_HEADER.format("gnu general public license", 3), ["gnu general public license", "either version 3"]),
+    ("lgpl", "licensed under the gnu lesser general public license", ["gnu lesser general public license"]),
+    ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+     "documentation files the software to deal in the software without restriction",
+     ["permission is hereby granted free of charge to any person obtaining a copy", "to deal in the software without restriction"]),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", ["mozilla public license"]),
 ]
 
-# look-up words per template
-RARE_WORDS = 2
+# words by which a phrase may stand nearer to or further from the notice's start than in the wording above
+SLACK = 4
 
 
 class Template(NamedTuple):
     label: str
     words: tuple[bytes, ...]
-    key_start: int
-    key: tuple[bytes, ...]
-    phrase: bool  # counted in n_phrases
+    phrases: tuple[tuple[int, tuple[bytes, ...]], ...]  # where each starts in ``words``, and its own words
+    is_name: bool  # a plain licence name, of which all places are counted
+
+
+def _place(part: tuple[bytes, ...], own: tuple[bytes, ...]) -> int:
+    return next(i for i in range(len(own)) if own[i:i + len(part)] == part)
 
 
 def templates() -> list[Template]:
     out = []
-    for phrase, rows in ((True, [(k, v, v) for k, v in PHRASES.items()]), (False, NOTICES)):
-        for label, text, key in rows:
-            own, part = tuple(words(text)), tuple(words(key))
-            start = next(i for i in range(len(own)) if own[i:i + len(part)] == part)
-            out.append(Template(label, own, start, part, phrase))
+    for is_name, rows in ((True, [(label, name, [name]) for label, name in PHRASES.items()]), (False, NOTICES)):
+        for label, text, phrases in rows:
+            own = tuple(words(text))
+            out.append(Template(label, own, tuple((_place(p, own), p) for p in map(tuple, map(words, phrases))), is_name))
     return out
 
 
@@ -86,45 +102,56 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[int, dict
 
 
 class Index:
-    """Postings (template, position) of each template's rarest words, with word weights."""
+    """All templates by their words, with the weight of each word."""
 
     def __init__(self, n_docs: int, frequencies: dict[bytes, int]):
         self.templates = templates()
         self.idf = {w: math.log((1 + n_docs) / (1 + frequencies.get(w, 0))) + 1e-6
                     for t in self.templates for w in t.words}
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for number, t in enumerate(self.templates):
-            ranked = sorted(range(len(t.key)), key=lambda i: (-self.idf[t.key[i]], i))
-            for i in ranked[:RARE_WORDS]:
-                self.postings[t.key[i]].append((number, t.key_start + i))
-        self.keys = frozenset(self.postings)
+        self.phrases = {phrase for t in self.templates for _, phrase in t.phrases}
+
+    def _phrase_places(self, own: list[bytes]) -> dict[tuple[bytes, ...], list[int]]:
+        """All places of each phrase, looked up by the phrase's rarest word."""
+        held = self.idf.keys() & set(own)
+        keys: dict[bytes, list[tuple[int, tuple[bytes, ...]]]] = defaultdict(list)
+        for phrase in self.phrases:
+            if held.issuperset(phrase):
+                rarest = max(range(len(phrase)), key=lambda i: self.idf[phrase[i]])
+                keys[phrase[rarest]].append((rarest, phrase))
+        places: dict[tuple[bytes, ...], list[int]] = defaultdict(list)
+        for place, word in enumerate(own) if keys else ():
+            for offset, phrase in keys.get(word, ()):
+                first = place - offset
+                if first >= 0 and tuple(own[first:first + len(phrase)]) == phrase:
+                    places[phrase].append(first)
+        return places
+
+    def _starts(self, template: Template, places: dict[tuple[bytes, ...], list[int]]) -> list[int]:
+        """Where the template starts by its first phrase, if all others agree."""
+        (offset, phrase), *others = template.phrases
+        starts = [place - offset for place in places.get(phrase, ())]
+        for offset, phrase in others:
+            proposed = [place - offset for place in places.get(phrase, ())]
+            starts = [s for s in starts if (i := bisect.bisect_left(proposed, s - SLACK)) < len(proposed) and proposed[i] <= s + SLACK]
+        return starts
 
     def scan(self, text: str | None) -> dict:
         own = words(text)
-        starts: dict[int, dict[int, int]] = defaultdict(lambda: defaultdict(int))
-        if not self.keys.isdisjoint(own):
-            for place, word in enumerate(own):
-                if word in self.keys:
-                    for number, offset in self.postings[word]:
-                        starts[number][place - offset] += 1
-        places, labels, score = [], set(), 0.0
-        for number, votes in starts.items():
-            t = self.templates[number]
-            needed = min(RARE_WORDS, len(t.key))
-            for start, agreed in votes.items():
-                first = start + t.key_start
-                if agreed < needed or first < 0 or tuple(own[first:first + len(t.key)]) != t.key:
-                    continue
-                labels.add((t.label, t.phrase))
-                if t.phrase:
-                    places.append(first)
+        places = self._phrase_places(own)
+        names, labels, score = [], set(), 0.0
+        for t in self.templates:
+            starts = self._starts(t, places)
+            if starts:
+                labels.add((t.label, t.is_name))
                 total = sum(self.idf[w] for w in t.words)
-                met = sum(self.idf[w] for i, w in enumerate(t.words, start) if 0 <= i < len(own) and own[i] == w)
-                score = max(score, met / total)
+                score = max(score, *(sum(self.idf[w] for i, w in enumerate(t.words, s) if 0 <= i < len(own) and own[i] == w) / total
+                                     for s in starts))
+            if t.is_name:
+                names += starts
         return {
-            "n_words": len(own), "n_phrases": len(places),
-            "first_word": min(places, default=None), "last_word": max(places, default=None),
-            "phrase_labels": sorted({x for x, phrase in labels if phrase}),
+            "n_words": len(own), "n_phrases": len(names),
+            "first_word": min(names, default=None), "last_word": max(names, default=None),
+            "phrase_labels": sorted({x for x, is_name in labels if is_name}),
             "labels": sorted({x for x, _ in labels}), "score": min(1.0, score),
         }
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import approx as X
-from shopflow.operators import conflicts, in_flight
+from shopflow.operators import conflicts, in_flight, load_levels
 from shopflow.operators import gateway as G
 from shopflow.operators import identity as I
 from shopflow.plans._io import Tables
@@ -165,3 +165,7 @@ def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calls_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
     return in_flight.calls_in_flight(Tables(spark, tables_dir).calls)
+
+
+def traffic_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_levels.traffic_level_shifts(Tables(spark, tables_dir).requests)

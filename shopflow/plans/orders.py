@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.operators import orders as O
-from shopflow.operators import baskets, past_prices, stock
+from shopflow.operators import baskets, past_prices, spelling, stock
 from shopflow.operators.catalog import product_struct
 from shopflow.plans._io import Tables
 from shopflow.schemas import ORDER_LOG
@@ -115,3 +115,8 @@ def products_bought_together(spark: SparkSession, tables_dir: str, k: int = 10)
 def price_at_order_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return past_prices.price_at_order_time(t.single_order_requests, t.products, t.order_log_files)
+
+
+def misspelt_products(spark: SparkSession, tables_dir: str, max_edits: int = 2) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return spelling.misspelt_products(t.single_order_requests, t.products, max_edits)

@@ -134,7 +134,7 @@ def overlap(shared: Broadcast[SuffixAutomaton], text: Column) -> Column:
             rows.append((len(own), spans, sorted(items)))
         return pd.DataFrame(rows, columns=["n_words", "spans", "item_ids"])
 
-    return scan(text)
+    return scan.asNondeterministic()(text)  # else a filter on the result scans every text twice
 
 
 def _hit_words(spans: Column) -> Column:

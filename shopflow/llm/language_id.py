@@ -272,4 +272,4 @@ def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
         labels, scores = shared.value.predict(texts)
         return pd.DataFrame({"lang": labels, "score": scores})
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # else a filter on the result predicts every text twice

@@ -8,7 +8,6 @@ match count as hit.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
@@ -26,7 +25,7 @@ ONE_WORD_IN = 20
 # the driver and in every Python worker, and only one exists at a time.
 BLOCK_WORDS = 100_000
 # a word as it stands in a text
-WORD = re.compile(r"[^\x00-/:-@\[-`{-\x7f]+")
+WORD = r"[^\x00-/:-@\[-`{-\x7f]+"
 
 
 class SuffixAutomaton:
@@ -137,16 +136,20 @@ def overlap(shared: Broadcast[SuffixAutomaton], text: Column) -> Column:
     return scan.asNondeterministic()(text)  # else a filter on the result scans every text twice
 
 
-def _hit_words(spans: Column) -> Column:
-    """Words covered by spans that may overlap."""
-    start = F.struct(F.lit(0).alias("reached"), F.lit(0).cast("long").alias("hit"))
-
+def _merged(spans: Column) -> Column:
+    """Spans in order, those that touch or overlap made one."""
     def add(so_far: Column, span: Column) -> Column:
-        reached = F.greatest(so_far["reached"], span[1])
-        new = F.greatest(F.lit(0), span[1] - F.greatest(so_far["reached"], span[0]))
-        return F.struct(reached.alias("reached"), (so_far["hit"] + new).alias("hit"))
+        last = F.try_element_at(so_far, F.lit(-1))
+        longer = F.array(last[0], F.greatest(last[1], span[1]))
+        return F.when(span[0] <= last[1], F.concat(F.slice(so_far, 1, F.size(so_far) - 1), F.array(longer))).otherwise(
+            F.concat(so_far, F.array(span)))
+
+    return F.aggregate(F.array_sort(spans), F.array().cast("array<array<int>>"), add)
 
-    return F.aggregate(F.array_sort(spans), start, add)["hit"]
+
+def _hit_words(spans: Column) -> Column:
+    """Words covered by merged spans."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda hit, span: hit + span[1] - span[0])
 
 
 def with_overlap(docs: DataFrame, benchmark: DataFrame, name: str, window: int = WINDOW,
@@ -173,7 +176,7 @@ def with_overlap(docs: DataFrame, benchmark: DataFrame, name: str, window: int =
         shared.destroy()
         shared = share(block)
         docs = docs.withColumn(f"{name}+", overlap(shared, F.col("text"))).withColumn(name, F.struct(
-            found["n_words"].alias("n_words"), F.concat(found["spans"], more["spans"]).alias("spans"),
+            found["n_words"].alias("n_words"), _merged(F.concat(found["spans"], more["spans"])).alias("spans"),
             F.array_sort(F.array_union(found["item_ids"], more["item_ids"])).alias("item_ids"))).drop(f"{name}+")
     docs = docs.withColumn(name, F.struct(found["n_words"].alias("n_words"), _hit_words(found["spans"]).alias("n_hit"),
                                           found["spans"].alias("spans"), found["item_ids"].alias("item_ids")))
@@ -181,31 +184,19 @@ def with_overlap(docs: DataFrame, benchmark: DataFrame, name: str, window: int =
     return docs.withColumn(name, found.withField("contaminated", enough))
 
 
-def cut_spans(text: str, spans: Iterable[Sequence[int]], max_words: int, max_share: float) -> str:
-    """``text`` without the spans of more than ``max_words`` words or ``max_share`` of its words."""
-    merged: list[list[int]] = []
-    for start, end in sorted((int(a), int(b)) for a, b in spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    if not merged:
-        return text
-    places = [m.span() for m in WORD.finditer(text)]
-    kept, at = [], 0
-    for start, end in merged:
-        if end - start > max_words or end - start > max_share * len(places):
-            kept.append(text[at:places[start][0]])
-            at = places[end - 1][1]
-    return "".join([*kept, text[at:]])
-
-
 def without_spans(text: Column, spans: Column, max_words: int, max_share: float = 1.0) -> Column:
-    """Each text without its ``spans`` (as in ``with_overlap``) over either limit; null texts stay null."""
+    """Each text without its ``spans`` (as in ``with_overlap``) over either limit; null texts stay null.
+
+    A text is a gap, a word, a gap and so on to a last gap. What lies between the spans is put together again.
+    """
+    gaps, own = F.split(text, WORD, -1), F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1))
+    size = lambda span: span[1] - span[0]
+    cut = F.filter(spans, lambda s: (size(s) > max_words) | (size(s) > max_share * F.size(own)))
+    starts = F.concat(F.array(F.lit(0)), F.transform(cut, lambda s: s[1]))
+    ends = F.concat(F.transform(cut, lambda s: s[0]), F.array(F.size(own)))
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([t if t is None or s is None else cut_spans(t, s, max_words, max_share)
-                          for t, s in zip(texts, found)], dtype=object)
+    def between(start: Column, end: Column) -> Column:
+        both = F.zip_with(F.slice(gaps, start + 1, end - start), F.slice(own, start + 1, end - start), lambda gap, word: F.concat(gap, word))
+        return F.concat(F.array_join(both, ""), gaps[end])
 
-    return cut(text, spans)
+    return F.when(F.size(cut) > 0, F.array_join(F.zip_with(starts, ends, between), "")).otherwise(text)

@@ -46,6 +46,11 @@ def session_claims(logins: DataFrame, ttl_seconds: int = 3600) -> DataFrame:
     return _claims(logins, ttl_seconds).select("request_id", "status", "user", "exp")
 
 
+def sessions_issued(logins: DataFrame) -> DataFrame:
+    """Each accepted login once: request_id, ts and the session's user."""
+    return _claims(once_per_request(logins), 0).where(F.col("status") == 200).select("request_id", "ts", "user")
+
+
 def _payload(claims: DataFrame) -> F.Column:
     return F.concat(F.lit('{"user":'), F.col("user_json"), F.lit(',"exp":'),
                     F.col("exp").cast("string"), F.lit("}"))

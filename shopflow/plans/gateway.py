@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import approx as X
-from shopflow.operators import conflicts, in_flight, load_levels
+from shopflow.operators import comebacks, conflicts, in_flight, load_levels
 from shopflow.operators import gateway as G
 from shopflow.operators import identity as I
 from shopflow.plans._io import Tables
@@ -169,3 +169,13 @@ def calls_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def traffic_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_levels.traffic_level_shifts(Tables(spark, tables_dir).requests)
+
+
+def user_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comebacks.user_retention_weekly(t.requests, t.key)
+
+
+def login_then_order_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comebacks.login_then_order_paths(t.requests, t.routes, t.logins, t.key)

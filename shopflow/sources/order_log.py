@@ -17,12 +17,12 @@ from shopflow.functions.timefmt import parse_python_text
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_orders(files: DataFrame) -> DataFrame:
-    """One row per object element of each file's array: file_name, pos, the order as a
-    variant (``_order``) and as it was written (``_text``).
+def with_elements(files: DataFrame) -> DataFrame:
+    """The files that are exactly one JSON array, with its elements as variants (``_values``)
+    and as they were written (``_texts``), and one more element as an end mark.
 
     Each element is parsed into a variant of its own, so only single orders, not files, are
-    bound by the size limit of variants. A marker is put in place of the closing bracket
+    bound by the size limit of variants. The marker is put in place of the closing bracket
     and has to come back as the last element; otherwise the file isn't exactly one array.
     """
     content = F.trim("content", F.lit(" \t\r\n"))
@@ -31,10 +31,16 @@ def parse_orders(files: DataFrame) -> DataFrame:
     marked = F.concat(inner, F.lit(',"'), F.col("_marker"), F.lit('"]'))
     array = files.withColumns({"_content": content, "_marker": marker}).where(
         F.col("_content").startswith("[") & F.col("_content").endswith("]"))
-    parsed = array.select("file_name", "_marker", F.from_json(marked, "array<variant>", _STRICT).alias("_values"),
+    parsed = array.select(*files.columns, "_marker", F.from_json(marked, "array<variant>", _STRICT).alias("_values"),
                           F.from_json(marked, "array<string>", _STRICT).alias("_texts"))
-    whole = parsed.where(F.try_variant_get(F.try_element_at("_values", F.lit(-1)), "$", "string") == F.col("_marker"))
-    exploded = whole.select("file_name", F.posexplode(F.arrays_zip("_values", "_texts")).alias("pos", "_both"))
+    whole = F.try_variant_get(F.try_element_at("_values", F.lit(-1)), "$", "string") == F.col("_marker")
+    return parsed.where(whole).drop("_marker")
+
+
+def parse_orders(files: DataFrame) -> DataFrame:
+    """One row per object element of each file's array: file_name, pos, the order as a
+    variant (``_order``) and as it was written (``_text``)."""
+    exploded = with_elements(files).select("file_name", F.posexplode(F.arrays_zip("_values", "_texts")).alias("pos", "_both"))
     orders = exploded.select("file_name", F.col("pos").cast("int").alias("pos"), F.col("_both._values").alias("_order"),
                              F.col("_both._texts").alias("_text"))
     return orders.where(J.is_object(F.col("_order")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import urls
-from shopflow.functions.timefmt import local_day
+from shopflow.functions.timefmt import local_day, monday
 from shopflow.operators.auth import with_token_checks
 from shopflow.operators.common import once_per_request
 from shopflow.operators.gateway import _URL_PARTS
@@ -22,6 +22,8 @@ from shopflow.operators.orders import single_order_intake
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summaries: error at most count / ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Stored sketches have 2 ** 14 registers, for a standard error of 0.8 %.
+SKETCH_BITS = 14
 
 
 def distinct_users_daily_approx(requests: DataFrame, key: str) -> DataFrame:
@@ -32,6 +34,26 @@ def distinct_users_daily_approx(requests: DataFrame, key: str) -> DataFrame:
         F.approx_count_distinct(user, DISTINCT_RSD).cast("double").alias("est_users")).where("est_users > 0")
 
 
+def daily_user_sketches(requests: DataFrame, key: str) -> DataFrame:
+    """A mergeable sketch of each day's users with a valid token: day and ``sketch``."""
+    # Sketches ignore empty text, which is a user name like any other, so names get a prefix.
+    user = F.when(F.col("tok_valid"), F.concat(F.lit("="), F.col("tok_user")))
+    return with_token_checks(requests, key).groupBy(local_day(F.col("ts")).alias("day")).agg(
+        F.hll_sketch_agg(user, SKETCH_BITS).alias("sketch"))
+
+
+def distinct_users_rollup(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct users per day, week and month, from daily sketches alone.
+
+    ``start`` is the period's first day, weeks beginning on Monday. A day may have several
+    sketches, also of the same requests: merging one again changes nothing.
+    """
+    periods = F.array(*[F.struct(F.lit(name).alias("period"), start.alias("start")) for name, start in (
+        ("day", F.col("day")), ("week", monday(F.col("day"))), ("month", F.trunc("day", "month")))])
+    merged = sketches.select("sketch", F.inline(periods)).groupBy("period", "start").agg(F.hll_union_agg("sketch").alias("_merged"))
+    return merged.select("period", "start", F.hll_sketch_estimate("_merged").cast("double").alias("est_users")).where("est_users > 0")
+
+
 def order_price_quantiles_approx(single_requests: DataFrame) -> DataFrame:
     orders = single_order_intake(once_per_request(single_requests)).where(
         (F.col("status") == 200) & F.col("price").isNotNull())

@@ -13,11 +13,12 @@ from shopflow.operators.gateway import verdicts_once, with_route
 def user_retention_weekly(requests: DataFrame, key: str) -> DataFrame:
     """How many users of each week's cohort were active in every week since.
 
-    A user's weeks are gathered as a set while requests are read, so that repeated rows change
-    nothing and a busy user is one small row per task. What follows has one row per cohort and week.
+    Requests are first reduced to a row per user and week, so that repeated rows change nothing
+    and a busy user costs no more than another. What follows has one row per cohort and week.
     """
     named = F.col("tok_valid") & F.col("tok_user").isNotNull()
-    weeks = with_token_checks(requests, key).groupBy("tok_user").agg(F.collect_set(F.when(named, monday(F.col("ts")))).alias("_weeks"))
+    seen = with_token_checks(requests, key).groupBy("tok_user", monday(F.col("ts")).alias("_week")).agg(F.max(named).alias("_named"))
+    weeks = seen.groupBy("tok_user").agg(F.collect_set(F.when(F.col("_named"), F.col("_week"))).alias("_weeks"))
     active = weeks.where(F.size("_weeks") > 0).select(F.array_min("_weeks").alias("cohort"), F.explode("_weeks").alias("_week"))
     per_week = active.groupBy("cohort", "_week").agg(F.count(F.lit(1)).alias("_n"))
     cohorts = per_week.groupBy("cohort").agg(

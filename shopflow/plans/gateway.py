@@ -141,6 +141,17 @@ def distinct_users_daily_approx(spark: SparkSession, tables_dir: str) -> DataFra
     return X.distinct_users_daily_approx(t.requests, t.key)
 
 
+def distinct_users_rollup(spark: SparkSession, tables_dir: str, sketch_dir: str | None = None) -> DataFrame:
+    """Add sketches of the users in ``tables_dir`` to ``sketch_dir``; count users by day, week and month over all stored ones.
+
+    Called with each new part of the request log and the same ``sketch_dir``, it never reads older requests again.
+    """
+    t = Tables(spark, tables_dir)
+    sketch_dir = sketch_dir or t.out("user_sketches")
+    X.daily_user_sketches(t.requests, t.key).coalesce(1).write.mode("append").parquet(sketch_dir)
+    return X.distinct_users_rollup(spark.read.parquet(sketch_dir))
+
+
 def order_price_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.order_price_quantiles_approx(Tables(spark, tables_dir).single_order_requests)
 

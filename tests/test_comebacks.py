@@ -1,4 +1,4 @@
-"""Retention by week and orders after an expired session, against plain Python."""
+"""Users by period, retention by week and orders after an expired session, against plain Python."""
 
 import datetime as dt
 import random
@@ -39,6 +39,22 @@ def test_user_retention_weekly(spark, request, folder):
     assert want and rows(gateway.user_retention_weekly(spark, folder)) == want
 
 
+def test_distinct_users_rollup_over_two_parts_of_the_log(spark, sf001, tmp_path):
+    """The second part repeats some requests of the first and adds to its days."""
+    users = defaultdict(set)
+    for f in facts(spark, sf001).values():
+        if f["reason"] == "valid" and f["user"] is not None:
+            monday = f["day"] - dt.timedelta(days=f["day"].weekday())
+            for period in (("day", f["day"]), ("week", monday), ("month", f["day"].replace(day=1))):
+                users[period].add(f["user"])
+    requests = read_table(spark, sf001, "requests")
+    for name, part in (("a", "request_id % 3 < 2"), ("b", "request_id % 3 > 0")):
+        requests.where(part).write.parquet(f"{tmp_path}/{name}/requests.parquet")
+        found = gateway.distinct_users_rollup(spark, f"{tmp_path}/{name}", f"{tmp_path}/sketches").collect()
+    assert {(r.period, r.start) for r in found} == set(users)
+    assert all(abs(r.est_users - len(users[r.period, r.start])) <= 0.05 * len(users[r.period, r.start]) for r in found)
+
+
 def paths(refusals, logins, orders, limit=dt.timedelta(hours=1)):
     """Each user's rows searched from the start for every refusal; arguments map users to times."""
     want = Counter()

@@ -34,10 +34,6 @@ SEPARATOR_ID = 1
 BLOCK_DOCUMENTS = 10_000
 # encoded words that each Python worker keeps at least
 CACHE_WORDS = 150_000
-# Effort of the local search: how many fuller sequences an underfull one is tried against, and how many
-# of its shortest documents are tried in pairs. None means all; no document is ever left out.
-TRIED_SEQUENCES: int | None = 32
-PAIRED_DOCUMENTS: int | None = 8
 
 PIECES_TYPE = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -129,10 +125,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOK
 
 
 class Bins:
-    """Sequences under construction, ordered by fill."""
+    """Sequences under construction, ordered by fill.
 
-    def __init__(self, lengths: Sequence[int], capacity: int, tried: int | None = TRIED_SEQUENCES,
-                 paired: int | None = PAIRED_DOCUMENTS):
+    The search tries an underfull sequence against all fuller ones, and its documents in all pairs, unless
+    ``tried`` limits it to so many sequences and ``paired`` to so many of its shortest documents.
+    """
+
+    def __init__(self, lengths: Sequence[int], capacity: int, tried: int | None = None, paired: int | None = None):
         self.lengths, self.capacity, self.tried, self.paired = lengths, capacity, tried, paired
         self.content: list[list[int]] = []
         self.fill: list[int] = []
@@ -157,20 +156,36 @@ class Bins:
         if 0 < self.fill[number] < self.capacity:
             bisect.insort(self.order, (self.fill[number], number))
 
-    def _exchange(self, low: int, high: int) -> tuple[list[int], list[int]] | None:
-        """Documents of the less full bin to swap for some of the fuller one, with most gain."""
-        room = self.capacity - self.fill[high]
-        size = self.lengths
-        ours = sorted(self.content[low], key=size.__getitem__)
-        pairs = [[a] for a in ours] + [[a, b] for i, a in enumerate(ours[:self.paired]) for b in ours[i + 1:self.paired]]
-        best, gain = None, 0
-        for mine in pairs:
-            brought = sum(size[d] for d in mine)
-            for theirs in [[], *([d] for d in self.content[high])]:
-                net = brought - sum(size[d] for d in theirs)
-                if gain < net <= room:
-                    best, gain = (mine, theirs), net
-        return best
+    def _exchange(self, low: int, sizes: np.ndarray, place: np.ndarray, fill: np.ndarray) -> tuple[int, list[int], list[int]] | None:
+        """A fuller bin and the documents to swap with it for most gain.
+
+        One or two documents of the less full bin go, none or one of the fuller bin comes back. For each document
+        that may come back, the most that fits into its place is looked up among the sorted sums of one or two.
+        """
+        fuller = (fill < self.capacity) & ((fill > fill[low]) | ((fill == fill[low]) & (np.arange(len(fill)) > low)))
+        if self.tried is not None:
+            bins = np.flatnonzero(fuller)
+            fuller[bins[np.argsort(fill[bins], kind="stable")[self.tried:]]] = False
+        of_length: dict[int, list[int]] = {}
+        for doc in self.content[low]:
+            of_length.setdefault(self.lengths[doc], []).append(doc)
+        ours = [doc for length in sorted(of_length) for doc in of_length[length][:2]]  # a third of one length adds no sum
+        one, two = np.triu_indices(len(ours[:self.paired]), 1)
+        sums = np.concatenate([sizes[ours], sizes[ours][one] + sizes[ours][two]])
+        order = np.argsort(sums, kind="stable")
+        sums = sums[order]
+
+        bins, docs = np.flatnonzero(fuller), np.flatnonzero(fuller[place])
+        into = np.concatenate([bins, place[docs]])
+        back = np.concatenate([np.zeros(len(bins), dtype=np.int64), sizes[docs]])
+        most = np.searchsorted(sums, self.capacity - fill[into] + back, side="right") - 1
+        gain = np.where(most >= 0, sums[most] - back, 0)
+        if not (gain > 0).any():
+            return None
+        best = int(np.argmax(gain))
+        pick = int(order[most[best]])
+        mine = [ours[pick]] if pick < len(ours) else [ours[one[pick - len(ours)]], ours[two[pick - len(ours)]]]
+        return int(into[best]), mine, [int(docs[best - len(bins)])] if best >= len(bins) else []
 
     def search(self) -> None:
         """Shift tokens from the least full bins into fuller ones while any exchange fits.
@@ -180,31 +195,37 @@ class Bins:
         have fewer bins.
         """
         settled: set[int] = set()
-        least = math.ceil(sum(self.lengths) / self.capacity)
-        while sum(map(bool, self.fill)) > least:
+        # No two documents of more than half a sequence fit into one.
+        least = max(math.ceil(sum(self.lengths) / self.capacity), sum(2 * n > self.capacity for n in self.lengths))
+        used = sum(map(bool, self.fill))
+        sizes, fill = np.array(self.lengths, dtype=np.int64), np.array(self.fill, dtype=np.int64)
+        place = np.zeros(len(sizes), dtype=np.int64)
+        for number, content in enumerate(self.content):
+            place[content] = number
+        while used > least:
             low = next((n for _, n in self.order if n not in settled), None)
             if low is None:
                 return
-            fuller = [n for f, n in self.order if (f, n) > (self.fill[low], low)]
-            for high in fuller[:self.tried]:
-                if found := self._exchange(low, high):
-                    mine, theirs = found
-                    self.change(low, mine, theirs)
-                    self.change(high, theirs, mine)
-                    settled -= {low, high}
-                    break
+            if found := self._exchange(low, sizes, place, fill):
+                high, mine, theirs = found
+                self.change(low, mine, theirs)
+                self.change(high, theirs, mine)
+                place[mine], place[theirs] = high, low
+                fill[[low, high]] = self.fill[low], self.fill[high]
+                settled -= {low, high}
+                used -= not self.fill[low]
             else:
                 settled.add(low)
 
 
-def pack(pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_TOKENS, tried: int | None = TRIED_SEQUENCES,
-         paired: int | None = PAIRED_DOCUMENTS) -> DataFrame:
+def pack(pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_TOKENS, tried: int | None = None,
+         paired: int | None = None) -> DataFrame:
     """``pieces`` with sequence_id and offset: where each piece lies.
 
     Needs doc_id, piece and length (1 to ``capacity``); all other columns are carried along.
     Offsets are gapless within a sequence. ``n_documents`` sets the number of blocks;
-    ``tried`` and ``paired`` the effort of the search (see TRIED_SEQUENCES), which is whole with None. The
-    pieces are first written to the shared folder, since full and other pieces are read apart.
+    ``tried`` and ``paired`` can limit the effort of the search (see Bins). The pieces are first
+    written to the shared folder, since full and other pieces are read apart.
     """
     spark = pieces.sparkSession
     stored = run_dir(spark, "packed_pieces")

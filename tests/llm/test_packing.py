@@ -85,9 +85,34 @@ def test_words_with_composed_letters(spark):
 def test_limits_of_the_search_cost_no_document_and_at_most_one_sequence(seed):
     sizes = np.random.default_rng(seed).integers(1, 60, 400).tolist()
     used = []
-    for limits in ((packing.TRIED_SEQUENCES, packing.PAIRED_DOCUMENTS), (None, None)):
+    for limits in ((32, 8), (None, None)):
         bins = packing.Bins(sizes, 100, *limits)
         bins.search()
         assert sorted(d for c in bins.content for d in c) == list(range(400))
         used.append(sum(map(bool, bins.fill)))
     assert used[1] <= used[0] <= used[1] + 1
+
+
+def filled(capacity, *contents):
+    bins = packing.Bins([], capacity)
+    bins.lengths = [length for content in contents for length in content]
+    at = 0
+    for number, content in enumerate(contents):
+        bins.content.append([])
+        bins.fill.append(0)
+        bins.change(number, [], [*range(at, at := at + len(content))])
+    return bins
+
+
+def test_search_tries_all_sequences():
+    """Only the fullest of 41 fuller sequences gains by a swap: 430 for 400."""
+    bins = filled(1_000, [430, 435], *[[905]] * 40, [570, 400])
+    bins.search()
+    assert max(bins.fill) == 1_000
+
+
+def test_search_tries_all_pairs():
+    """Only the two longest of ten documents together fill another sequence, in place of 142."""
+    bins = filled(1_000, [*range(50, 66, 2), 71, 72], [142, 857], *[[955]] * 23)
+    bins.search()
+    assert max(bins.fill) == 1_000

@@ -75,6 +75,18 @@ def test_the_best_cut_is_found(monkeypatch, seed):
     assert total(counts, usual, cuts) == pytest.approx(best)
 
 
+def test_many_series_are_cut_as_each_alone(monkeypatch):
+    monkeypatch.setattr(load_levels, "LEAST_HOURS", 4)
+    rng = np.random.default_rng(5)
+    counts = rng.poisson(rng.choice([0.05, 1, 5, 40], (60, 5)).repeat(4, axis=1)).astype(float)
+    counts[:, 0] += 1
+    usual = np.repeat(counts.mean(axis=1, keepdims=True), 20, axis=1)
+    every = [[0, *inner, 20] for k in range(5) for inner in itertools.combinations(range(4, 17), k)]
+    every = [c for c in every if all(b - a >= 4 for a, b in itertools.pairwise(c))]
+    for c, u, levels in zip(counts, usual, load_levels.cut_all_levels(counts, usual)):
+        assert total(c, u, [a for a, _ in levels] + [20]) == pytest.approx(min(total(c, u, cuts) for cuts in every))
+
+
 def test_planted_shifts_are_found(spark):
     start, rows = dt.datetime(2026, 3, 2), []
     for h in range(24 * 28):

@@ -62,6 +62,7 @@ def test_heavy_buyers(spark, seed):
     table = spark.createDataFrame([(u, p) for u, own in bought.items() for p in own], "user string, product string")
     for heavy in (5, 1_000):
         assert rows(baskets.bought_together(table, 4, heavy_products=heavy)) == best_pairs(buyers, 4)
+    assert rows(baskets.bought_together(table, 4, heavy_products=5, wide_users=2)) == best_pairs(buyers, 4)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

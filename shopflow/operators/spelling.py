@@ -2,38 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from itertools import accumulate, combinations, product
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.operators.common import once_per_request
 from shopflow.operators.orders import single_order_intake
+from shopflow.session import shared_dir
+
 
+# More pieces make more rows and fewer comparisons.
+PIECES = 9
 
-def _piece(length: Column, number: Column, pieces: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of one of ``pieces`` nearly equal pieces of a text."""
-    start = F.floor(number * length / pieces)
-    return start, F.floor((number + 1) * length / pieces) - start
+
+def _keys(df: DataFrame, column: str, max_edits: int, shifted: bool) -> DataFrame:
+    """Hashes of each text without ``max_edits`` of its pieces.
+
+    With ``shifted`` the text is cut as each name would be that it could come from: any left-out piece may
+    have become longer or shorter, by ``max_edits`` characters in all.
+    """
+    number, text = F.col("way"), F.col(column)
+    changes = [c for c in product(range(-max_edits, max_edits + 1), repeat=max_edits) if sum(map(abs, c)) <= max_edits] if shifted else [(0,) * max_edits]
+    ways = [(i, [-1, *left_out, PIECES], [*accumulate(change, initial=0)])
+            for i, left_out in enumerate(combinations(range(PIECES), max_edits)) for change in changes]
+    ways = df.sparkSession.createDataFrame(ways, "way int, left_out array<int>, shift array<int>")
+    length = F.length(column) - F.col("shift")[max_edits]
+    start = lambda piece: F.floor(piece * length / PIECES).cast("int")
+    kept = []
+    for i in range(max_edits + 1):
+        first, end = start(F.col("left_out")[i] + 1), start(F.col("left_out")[i + 1])
+        kept.append(F.substring(text, first + F.col("shift")[i] + 1, end - first))
+    return df.select(column).crossJoin(F.broadcast(ways)).where(length >= 0).select(column, F.xxhash64(number, length, *kept).alias("key"))
 
 
 def near_names(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFrame:
     """All pairs of distinct ``text`` and ``name`` at most ``max_edits`` edits apart, with their ``distance``.
 
-    A name is cut into one piece more than there may be edits, so that one piece stands unchanged
-    in the text, shifted by at most that many characters. Texts and names that share such a piece
-    are compared; the number of pieces of a text doesn't depend on its length.
+    A name is cut into nearly equal pieces. Edits change at most ``max_edits`` of them, so all others stand unchanged
+    in the text, in order. Only texts and names that agree in all other pieces are compared; the number of
+    pieces doesn't depend on a text's length.
     """
-    pieces, number = max_edits + 1, F.col("number")
-    start, size = _piece(F.col("length"), number, pieces)
-    indexed = names.select("name", F.length("name").alias("length"), F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("number"))
-    indexed = indexed.select("name", "length", "number", F.substring("name", (start + 1).cast("int"), size.cast("int")).alias("piece"))
-    edits = F.sequence(F.lit(-max_edits), F.lit(max_edits))
-    looked_up = texts.select("text", F.explode(edits).alias("longer")).select("text", (F.length("text") + F.col("longer")).alias("length")).where(
-        "length >= 0").select("*", F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("number")).select("*", F.explode(edits).alias("shift"))
-    at = start + F.col("shift")
-    looked_up = looked_up.where((at >= 0) & (at + size <= F.length("text"))).select(
-        "text", "length", "number", F.substring("text", (at + 1).cast("int"), size.cast("int")).alias("piece")).distinct()
-    pairs = looked_up.join(indexed, ["length", "number", "piece"]).select("text", "name").distinct()
-    return pairs.withColumn("distance", F.levenshtein("text", "name", max_edits)).where("distance >= 0")
+    pairs = _keys(texts, "text", max_edits, True).join(_keys(names, "name", max_edits, False), "key")
+    return pairs.select("text", "name", F.levenshtein("text", "name", max_edits).alias("distance")).where("distance >= 0").distinct()
+
+
+def nearest_names(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs of ``near_names`` at each text's smallest distance. More edits are tried only for texts without a nearer name."""
+    found = []
+    for edits in range(max_edits + 1):
+        found.append(near_names(texts, names, edits).checkpoint())
+        texts = texts.join(found[-1], "text", "left_anti")
+    return reduce(DataFrame.unionByName, found)
 
 
 def misspelt_products(single_requests: DataFrame, products: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -46,6 +67,7 @@ def misspelt_products(single_requests: DataFrame, products: DataFrame, max_edits
     names = products.select(F.col("name").alias("called")).distinct().withColumn("name", plain(F.col("called")))
     ordered = once_per_request(accepted.select("request_id", "product")).groupBy("product").agg(F.count(F.lit(1)).alias("n_orders"))
     unknown = ordered.join(names.select(F.col("called").alias("product")), "product", "left_anti").withColumn("text", plain(F.col("product")))
-    near = near_names(unknown.select("text").distinct(), names.select("name").distinct(), max_edits)
-    nearest = near.join(near.groupBy("text").agg(F.min("distance").alias("distance")), ["text", "distance"])
+    shared_dir(unknown.sparkSession)  # reliable checkpoints need the shared folder
+    unknown = unknown.checkpoint()
+    nearest = nearest_names(unknown.select("text").distinct(), names.select("name").distinct(), max_edits)
     return unknown.join(nearest, "text").join(names, "name").select("product", F.col("called").alias("name"), F.col("distance").cast("int"), "n_orders")

@@ -53,6 +53,14 @@ def test_near_names_of_short_and_long_texts(spark, edits):
     assert Counter(tuple(r) for r in found.collect()) == Counter(want)
 
 
+def test_names_that_share_a_beginning_are_not_all_compared(spark):
+    names = spark.range(2_000).selectExpr("concat('acme ultra water bottle ', lpad(id * 7919 % 1000000, 6, '0')) name")
+    texts = names.selectExpr("concat(name, 'x') text")
+    keys = spelling._keys(texts, "text", 1, True).join(spelling._keys(names, "name", 1, False), "key")
+    assert keys.count() < 100 * 2_000
+    assert spelling.nearest_names(texts, names, 2).where("text = concat(name, 'x') and distance = 1").count() == 2_000
+
+
 def total(counts, usual, cuts):
     def misfit(a, b):
         return sum(c * c / u for c, u in zip(counts[a:b], usual[a:b]) if u) - sum(counts[a:b]) ** 2 / sum(usual[a:b])

@@ -45,7 +45,7 @@ def _by_heavy_sets(sets: DataFrame, k: int, least_common: int) -> DataFrame:
 
 def _by_classes(sets: DataFrame, met: DataFrame, k: int, least_common: int) -> DataFrame:
     """Candidates where one product or both are wide: the first k + 1 names of each class stand for all of it."""
-    names = top_n_per_group(sets.where("class is not null").select("class", "product", "buyers"), ["class"], [F.asc("product")], k + 1, "product").select(
+    names = top_n_per_group(sets.where("class >= 0").select("class", "product", "buyers"), ["class"], [F.asc("product")], k + 1, "product").select(
         F.col("class").alias("other_class"), F.col("product").alias("other"), F.col("buyers").alias("other_buyers"))
     ranked = top_n_per_group(met.where(F.col("common") >= least_common).join(names, "other_class"), ["class"],
                              [_score(F.col("common"), F.col("buyers"), F.col("other_buyers")).desc(), F.asc("other")], k + 1, "other")
@@ -72,8 +72,10 @@ def bought_together(buyers: DataFrame, k: int = 10, least_common: int = 2, heavy
     sets = sets.withColumn("is_wide", F.size("heavy") > wide_users).checkpoint()
 
     classes = sets.where(F.size("heavy") > 0).select("heavy", "buyers", "is_wide").distinct().withColumn("class", F.monotonically_increasing_id()).checkpoint()
-    # From here on a class number stands for the long lists of wide products.
+    # From here on a class number stands for the long lists of wide products. Products without heavy users have numbers
+    # of their own, below 0, so that joins by class deal them evenly.
     sets = sets.join(classes.drop("is_wide"), ["heavy", "buyers"], "left").withColumn(
+        "class", F.coalesce("class", -1 - F.monotonically_increasing_id())).withColumn(
         "heavy", F.when(F.col("is_wide"), F.array().cast("array<string>")).otherwise(F.col("heavy"))).checkpoint()
     members = classes.select("class", "buyers", "is_wide", F.explode("heavy").alias("user"))
     others = members.select("user", F.col("class").alias("other_class"), F.col("buyers").alias("other_buyers"), F.col("is_wide").alias("other_wide"))
